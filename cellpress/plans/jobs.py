@@ -76,6 +76,16 @@ def dataset_cells(spark: SparkSession, source: TableSource, spec: DatasetSpec, c
     return cells_of_rows(rows, spec, ids=(PARTITION_COLUMN, ROWKEY))
 
 
+def cells_of_source_rows(rows: DataFrame, spec: DatasetSpec, as_of: int) -> DataFrame:
+    """Cells of rows a caller already holds (with ``cp``): keyed, one row per (cp, rowkey), unpivoted.
+
+    The same chain as ``dataset_cells`` for rows that do not come straight
+    from a source table, such as corrected or re-derived deliveries.
+    """
+    keyed = dedup_by_key(project_keyed(rows, spec, as_of), (PARTITION_COLUMN, ROWKEY), spec.order_by)
+    return cells_of_rows(keyed, spec, ids=(PARTITION_COLUMN, ROWKEY))
+
+
 def partition_rows(spark: SparkSession, source: TableSource, spec: DatasetSpec,
                    cps: list[str] | None) -> dict[str, int]:
     """Rows per partition that has any, for the listed (default: all) partitions: one aggregate."""

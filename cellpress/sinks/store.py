@@ -148,6 +148,14 @@ class CellStore:
                 .select(*CELL_COLUMNS, F.col("_metadata.file_name").alias("file_name"),
                         F.col("_metadata.row_index").alias("row_index")))
 
+    def read_staging(self, target: str) -> DataFrame:
+        """Every staged, not yet published cell of a target, with its partition ``cp`` as text."""
+        schema = f"rowkey string, family string, qualifier string, value string, {PARTITION_COLUMN} string"
+        if not self.staged_paths(target):
+            return self.spark.createDataFrame([], schema).select(PARTITION_COLUMN, *CELL_COLUMNS)
+        return (self.spark.read.format(self.file_format).schema(schema).load(self.stage_dir(target))
+                .select(PARTITION_COLUMN, *CELL_COLUMNS))
+
     def read_load(self, target: str, seq: int) -> DataFrame:
         """The files of one published load, with file name and row position in the file."""
         path = f"{self.table_dir(target)}/load_seq={int(seq)}"
