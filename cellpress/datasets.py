@@ -176,6 +176,13 @@ STANDARD_DATASETS: dict[str, DatasetSpec] = {
     )
 }
 
+# Datasets whose table comes in a delivery of its own rather than with the standard tables:
+# pairs of persons surfing at the same internet bar at the same time (``cosurf_pair``).
+# They load like any other dataset once that table exists under the root.
+DERIVED_DATASETS: dict[str, DatasetSpec] = {
+    s.name: s for s in (_interval("edge_person_internetbar_detail", "cosurf_pair", "sfzh1", "sfzh2"),)
+}
+
 # The target of the combined label load.
 LABEL_TARGET = "nodes_tags"
 
@@ -185,7 +192,7 @@ LABEL_DATASETS = ("person_labels", "phone_labels", "imei_labels")
 
 def lookup(name: str, registry: dict[str, DatasetSpec] | None = None) -> DatasetSpec:
     """The spec of a dataset name; an unknown name fails."""
-    reg = STANDARD_DATASETS if registry is None else registry
+    reg = {**STANDARD_DATASETS, **DERIVED_DATASETS} if registry is None else registry
     try:
         return reg[name]
     except KeyError:

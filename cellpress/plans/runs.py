@@ -62,6 +62,11 @@ def load_flight_pairs(spark: SparkSession, root: str) -> DataFrame:
     return _load_one(spark, root, "edge_person_airline_detail")
 
 
+def load_cosurf_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every partition of co-surfing pairs (``<root>/cosurf_pair``) into ``edge_person_internetbar_detail``."""
+    return _load_one(spark, root, "edge_person_internetbar_detail")
+
+
 def load_person_photos(spark: SparkSession, root: str) -> DataFrame:
     """Every partition of person photos into ``vertex_person_photo``."""
     return _load_one(spark, root, "vertex_person_photo")
