@@ -195,3 +195,101 @@ def sort_cells(spark: SparkSession, root: str) -> DataFrame:
     part = jobs.dataset_cells(spark, TableSource(root), lookup("edge_groupmsg_detail"), [RUN_PARTITION], RUN_AS_OF)
     ranked = rank_sorted(part.select("rowkey", "family", "qualifier", "value"), ["rowkey", "family", "qualifier"])
     return ranked.select("pos", "rowkey", "family", "qualifier", "value")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# Each states the exact result of the run of the same name.  Strings are reversed by code
+# points: split into characters, reverse the list, join.
+
+KEY_SINGLE_SQL = """
+SELECT zjhm, array_to_string(list_reverse(string_split(zjhm, '')), '') AS rowkey
+FROM person_photo
+"""
+
+KEY_PAIR_PERIOD_SQL = """
+SELECT sfzh1, sfzh2, fcrq,
+       array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_'
+       || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_'
+       || coalesce(fcrq, 'null') AS rowkey
+FROM train_pair
+"""
+
+# The far-future fallback is as_of 1712030400 + 622080000 = 2334110400.
+TIME_FIRST_VALID_SQL = """
+SELECT start_time, end_time,
+       CASE WHEN start_time IS NULL THEN NULL
+            WHEN CAST(start_time AS VARCHAR) NOT IN ('0', '') THEN CAST(start_time AS VARCHAR)
+            WHEN end_time IS NULL THEN NULL
+            WHEN CAST(end_time AS VARCHAR) NOT IN ('0', '') THEN CAST(end_time AS VARCHAR)
+            ELSE '2334110400' END AS first_valid
+FROM call_record
+"""
+
+KEY_PAIR_INTERVAL_SQL = """
+SELECT sfzh, lgdm, start_time, end_time,
+       array_to_string(list_reverse(string_split(sfzh, '')), '') || '_'
+       || array_to_string(list_reverse(string_split(lgdm, '')), '') || '_'
+       || coalesce(CASE WHEN start_time IS NULL THEN NULL
+                        WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR)
+                        WHEN end_time IS NULL THEN NULL
+                        WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR)
+                        ELSE '2334110400' END, 'null') AS rowkey
+FROM hotel_stay
+"""
+
+# Type codes: the type words read as base-36 numbers.
+KEY_LABEL_SQL = """
+SELECT node_type, nodenum, date,
+       array_to_string(list_reverse(string_split(nodenum, '')), '') || '_' || code || '_'
+       || coalesce(date, 'null') AS rowkey
+FROM (SELECT 'person' AS node_type, '1536465911' AS code, nodenum, date FROM person_labels
+      UNION ALL SELECT 'phone', '42815498', nodenum, date FROM phone_labels
+      UNION ALL SELECT 'imei', '868842', nodenum, date FROM imei_labels)
+"""
+
+DECODE_ROWKEY_SQL = """
+WITH keyed AS (
+  SELECT DISTINCT
+         array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_'
+         || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_'
+         || coalesce(CASE WHEN start_time IS NULL THEN NULL
+                          WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR)
+                          WHEN end_time IS NULL THEN NULL
+                          WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR)
+                          ELSE '2334110400' END, 'null') AS rowkey
+  FROM cohotel_pair)
+SELECT rowkey,
+       array_to_string(list_reverse(string_split(split_part(rowkey, '_', 1), '')), '') AS id1,
+       array_to_string(list_reverse(string_split(split_part(rowkey, '_', 2), '')), '') AS id2,
+       regexp_extract(rowkey, '^[^_]*_[^_]*_(.*)$', 1) AS period
+FROM keyed
+"""
+
+PROJECT_DROP_COLUMN_SQL = """
+SELECT * EXCLUDE (tablename) FROM call_record
+"""
+
+# Per (cp, rowkey) the first row by load_time, then every other column in table order, nulls first.
+DEDUP_BY_KEY_ORDERED_SQL = """
+WITH keyed AS (
+  SELECT cp,
+         array_to_string(list_reverse(string_split(start_phone, '')), '') || '_'
+         || array_to_string(list_reverse(string_split(end_phone, '')), '') || '_'
+         || coalesce(CASE WHEN start_time IS NULL THEN NULL
+                          WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR)
+                          WHEN end_time IS NULL THEN NULL
+                          WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR)
+                          ELSE '2334110400' END, 'null') AS rowkey,
+         start_phone, end_phone, start_time, end_time, call_type, duration_s, cell_id, imei, roaming,
+         load_time, tablename
+  FROM call_record),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY cp, rowkey
+           ORDER BY load_time NULLS FIRST, start_phone NULLS FIRST, end_phone NULLS FIRST,
+                    start_time NULLS FIRST, end_time NULLS FIRST, call_type NULLS FIRST,
+                    duration_s NULLS FIRST, cell_id NULLS FIRST, imei NULLS FIRST, roaming NULLS FIRST,
+                    tablename NULLS FIRST) AS pos
+  FROM keyed)
+SELECT * EXCLUDE (pos) FROM ranked WHERE pos = 1
+"""

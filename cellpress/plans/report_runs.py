@@ -60,3 +60,50 @@ def approx_split_points(spark: SparkSession, root: str) -> DataFrame:
     """32 - 1 row-key boundaries splitting the loaded call cells into ranges of about equal size."""
     state = load_call_records(spark, root)
     return reports.approx_split_points(state, SPLIT_RANGES)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+# The key time of the interval datasets is the first usable of start and end time; the
+# fallback for as_of 1712030400 is 2334110400.
+FALLBACK_TIME_REPORT_SQL = """
+WITH t AS (
+  SELECT 'edge_groupcall_detail' AS dataset, cp, start_time, end_time FROM call_record
+  UNION ALL SELECT 'edge_groupmsg_detail', cp, start_time, end_time FROM message_record
+  UNION ALL SELECT 'edge_person_stay_hotel_detail', cp, start_time, end_time FROM hotel_stay
+  UNION ALL SELECT 'edge_person_surfing_internetbar_detail', cp, start_time, end_time FROM netbar_session
+  UNION ALL SELECT 'edge_same_hotel_house_detail', cp, start_time, end_time FROM cohotel_pair),
+v AS (
+  SELECT dataset, cp,
+         CASE WHEN start_time IS NULL THEN NULL
+              WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR)
+              WHEN end_time IS NULL THEN NULL
+              WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR)
+              ELSE '2334110400' END AS first_valid
+  FROM t)
+SELECT dataset, cp, count(*) AS rows,
+       count(*) FILTER (WHERE first_valid IS NULL) AS null_time_rows,
+       count(*) FILTER (WHERE first_valid = '2334110400') AS fallback_rows
+FROM v GROUP BY dataset, cp
+"""
+
+# Event time: the first of start and end time that is a ten-digit epoch second; days in UTC+8.
+LATE_ROWS_REPORT_SQL = """
+WITH t AS (
+  SELECT 'edge_groupcall_detail' AS dataset, cp, start_time, end_time FROM call_record
+  UNION ALL SELECT 'edge_groupmsg_detail', cp, start_time, end_time FROM message_record
+  UNION ALL SELECT 'edge_person_stay_hotel_detail', cp, start_time, end_time FROM hotel_stay
+  UNION ALL SELECT 'edge_person_surfing_internetbar_detail', cp, start_time, end_time FROM netbar_session
+  UNION ALL SELECT 'edge_same_hotel_house_detail', cp, start_time, end_time FROM cohotel_pair),
+e AS (
+  SELECT dataset, cp,
+         CASE WHEN start_time BETWEEN 1000000000 AND 9999999999 THEN start_time
+              WHEN end_time BETWEEN 1000000000 AND 9999999999 THEN end_time END AS event
+  FROM t)
+SELECT dataset, cp,
+       CAST((CAST(strptime(substr(cp, 1, 8), '%Y%m%d') AS DATE) - DATE '1970-01-01')
+            - floor((event + 28800) / 86400) AS INTEGER) AS lag_days,
+       count(*) AS rows
+FROM e WHERE event IS NOT NULL
+GROUP BY ALL
+"""

@@ -97,3 +97,27 @@ def new_partitions_since(spark: SparkSession, root: str) -> DataFrame:
 def label_partitions_ready(spark: SparkSession, root: str) -> DataFrame:
     """Per label partition: rows in each source and whether all three have it."""
     return reports.label_partitions_ready(spark, TableSource(root), [lookup(n) for n in LABEL_DATASETS])
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+SCAN_DATASET_PARTITION_SQL = """
+SELECT * EXCLUDE (cp) FROM call_record WHERE cp = '2024040100'
+"""
+
+# The UTC+8 day before the run instant 2024-04-02 12:00 (UTC+8) is 1 April.
+SCAN_PREVIOUS_DAY_SQL = """
+SELECT * EXCLUDE (cp) FROM call_record WHERE cp = '2024040100'
+"""
+
+SCAN_DAY_RANGE_SQL = """
+SELECT * FROM hotel_stay
+WHERE cp IN ('2024032800', '2024032900', '2024033000', '2024033100', '2024040100')
+"""
+
+SCAN_PARTITION_LIST_SQL = """
+SELECT t.*, l.list_pos
+FROM train_pair t
+JOIN (VALUES ('2024040100', 0), ('2024030500', 1), ('2024040100', 2), ('20240401', 3)) AS l(item, list_pos)
+  ON t.cp = l.item
+"""
