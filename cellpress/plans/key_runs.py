@@ -197,7 +197,7 @@ def sort_cells(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("pos", "rowkey", "family", "qualifier", "value")
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- result SQL: DuckDB over the tables as views under their names -----------
 # Each states the exact result of the run of the same name.  Strings are reversed by code
 # points: split into characters, reverse the list, join.
 

@@ -62,7 +62,7 @@ def approx_split_points(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_split_points(state, SPLIT_RANGES)
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- result SQL: DuckDB over the tables as views under their names -----------
 
 # The key time of the interval datasets is the first usable of start and end time; the
 # fallback for as_of 1712030400 is 2334110400.

@@ -99,7 +99,7 @@ def label_partitions_ready(spark: SparkSession, root: str) -> DataFrame:
     return reports.label_partitions_ready(spark, TableSource(root), [lookup(n) for n in LABEL_DATASETS])
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- result SQL: DuckDB over the tables as views under their names -----------
 
 SCAN_DATASET_PARTITION_SQL = """
 SELECT * EXCLUDE (cp) FROM call_record WHERE cp = '2024040100'
