@@ -107,3 +107,110 @@ SELECT dataset, cp,
 FROM e WHERE event IS NOT NULL
 GROUP BY ALL
 """
+
+# The identifier columns of every table; per (table, column) the ten most frequent values,
+# ties by value ascending.
+TOP_IDENTIFIERS_SQL = """
+WITH ids AS (
+  SELECT 'call_record' AS "table", 'start_phone' AS "column", start_phone AS identifier FROM call_record
+  UNION ALL SELECT 'call_record', 'end_phone', end_phone FROM call_record
+  UNION ALL SELECT 'message_record', 'start_phone', start_phone FROM message_record
+  UNION ALL SELECT 'message_record', 'end_phone', end_phone FROM message_record
+  UNION ALL SELECT 'hotel_stay', 'sfzh', sfzh FROM hotel_stay
+  UNION ALL SELECT 'hotel_stay', 'lgdm', lgdm FROM hotel_stay
+  UNION ALL SELECT 'netbar_session', 'sfzh', sfzh FROM netbar_session
+  UNION ALL SELECT 'netbar_session', 'siteid', siteid FROM netbar_session
+  UNION ALL SELECT 'cohotel_pair', 'sfzh1', sfzh1 FROM cohotel_pair
+  UNION ALL SELECT 'cohotel_pair', 'sfzh2', sfzh2 FROM cohotel_pair
+  UNION ALL SELECT 'train_pair', 'sfzh1', sfzh1 FROM train_pair
+  UNION ALL SELECT 'train_pair', 'sfzh2', sfzh2 FROM train_pair
+  UNION ALL SELECT 'flight_pair', 'sfzh1', sfzh1 FROM flight_pair
+  UNION ALL SELECT 'flight_pair', 'sfzh2', sfzh2 FROM flight_pair
+  UNION ALL SELECT 'monthly_relation', 'sfzh1', sfzh1 FROM monthly_relation
+  UNION ALL SELECT 'monthly_relation', 'sfzh2', sfzh2 FROM monthly_relation
+  UNION ALL SELECT 'person_photo', 'zjhm', zjhm FROM person_photo
+  UNION ALL SELECT 'person_labels', 'nodenum', nodenum FROM person_labels
+  UNION ALL SELECT 'phone_labels', 'nodenum', nodenum FROM phone_labels
+  UNION ALL SELECT 'imei_labels', 'nodenum', nodenum FROM imei_labels),
+counts AS (
+  SELECT "table", "column", identifier, count(*) AS rows
+  FROM ids WHERE identifier IS NOT NULL GROUP BY "table", "column", identifier),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "table", "column" ORDER BY rows DESC, identifier ASC) AS pos
+  FROM counts)
+SELECT "table", "column", CAST(pos AS INTEGER) AS rank, identifier, rows FROM ranked WHERE pos <= 10
+"""
+
+# Keys shared by differing rows, per dataset as in the load jobs: exact repeats collapse first,
+# then keys with two or more distinct rows remain.
+KEY_COLLISION_REPORT_SQL = """
+  SELECT 'edge_groupcall_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(start_phone, '')), '') || '_' || array_to_string(list_reverse(string_split(end_phone, '')), '') || '_' || coalesce(CASE WHEN start_time IS NULL THEN NULL WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR) WHEN end_time IS NULL THEN NULL WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR) ELSE '2334110400' END, 'null') AS rowkey, * EXCLUDE (cp, load_time, tablename), count(*) AS n
+        FROM call_record GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'edge_groupmsg_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(start_phone, '')), '') || '_' || array_to_string(list_reverse(string_split(end_phone, '')), '') || '_' || coalesce(CASE WHEN start_time IS NULL THEN NULL WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR) WHEN end_time IS NULL THEN NULL WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR) ELSE '2334110400' END, 'null') AS rowkey, * EXCLUDE (cp, load_time, tablename), count(*) AS n
+        FROM message_record GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'edge_person_stay_hotel_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh, '')), '') || '_' || array_to_string(list_reverse(string_split(lgdm, '')), '') || '_' || coalesce(CASE WHEN start_time IS NULL THEN NULL WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR) WHEN end_time IS NULL THEN NULL WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR) ELSE '2334110400' END, 'null') AS rowkey, * EXCLUDE (cp, load_time, tablename), count(*) AS n
+        FROM hotel_stay GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'edge_person_surfing_internetbar_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh, '')), '') || '_' || array_to_string(list_reverse(string_split(siteid, '')), '') || '_' || coalesce(CASE WHEN start_time IS NULL THEN NULL WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR) WHEN end_time IS NULL THEN NULL WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR) ELSE '2334110400' END, 'null') AS rowkey, * EXCLUDE (cp, load_time, tablename), count(*) AS n
+        FROM netbar_session GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'edge_same_hotel_house_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_' || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_' || coalesce(CASE WHEN start_time IS NULL THEN NULL WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR) WHEN end_time IS NULL THEN NULL WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR) ELSE '2334110400' END, 'null') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM cohotel_pair GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'edge_person_train_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_' || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_' || coalesce(fcrq, 'null') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM train_pair GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'edge_person_airline_detail' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_' || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_' || coalesce(hbrq, 'null') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM flight_pair GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'relation_withtrain_month' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_' || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_' || cp AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM monthly_relation WHERE relation = 'withtrain' GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'relation_withair_month' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_' || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_' || cp AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM monthly_relation WHERE relation = 'withair' GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'relation_withinter_month' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_' || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_' || cp AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM monthly_relation WHERE relation = 'withinter' GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'vertex_person_photo' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(zjhm, '')), '') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM person_photo GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'person_labels' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(nodenum, '')), '') || '_1536465911_' || coalesce(date, 'null') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM person_labels GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'phone_labels' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(nodenum, '')), '') || '_42815498_' || coalesce(date, 'null') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM phone_labels GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'imei_labels' AS dataset, cp, rowkey, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT cp, array_to_string(list_reverse(string_split(nodenum, '')), '') || '_868842_' || coalesce(date, 'null') AS rowkey, * EXCLUDE (cp, load_time), count(*) AS n
+        FROM imei_labels GROUP BY ALL)
+  GROUP BY cp, rowkey HAVING count(*) >= 2
+"""

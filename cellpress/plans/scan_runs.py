@@ -121,3 +121,72 @@ FROM train_pair t
 JOIN (VALUES ('2024040100', 0), ('2024030500', 1), ('2024040100', 2), ('20240401', 3)) AS l(item, list_pos)
   ON t.cp = l.item
 """
+
+# Every day from 28 February to 7 May 2024 for three datasets: loaded when the table has a row there.
+JOB_STATUS_SQL = """
+WITH days AS (
+  SELECT strftime(d, '%Y%m%d') || '00' AS cp
+  FROM generate_series(TIMESTAMP '2024-02-28', TIMESTAMP '2024-05-07', INTERVAL 1 DAY) AS t(d)),
+asked AS (
+  SELECT 'edge_groupcall_detail' AS dataset, 'call_record' AS source_table, cp FROM days
+  UNION ALL SELECT 'edge_person_train_detail', 'train_pair', cp FROM days
+  UNION ALL SELECT 'vertex_person_photo', 'person_photo', cp FROM days),
+present AS (
+  SELECT DISTINCT 'call_record' AS source_table, cp FROM call_record
+  UNION ALL SELECT DISTINCT 'train_pair', cp FROM train_pair
+  UNION ALL SELECT DISTINCT 'person_photo', cp FROM person_photo)
+SELECT a.dataset, a.cp, CASE WHEN p.cp IS NULL THEN 'skipped' ELSE 'loaded' END AS status
+FROM asked a LEFT JOIN present p ON a.source_table = p.source_table AND a.cp = p.cp
+"""
+
+SCAN_SKIP_MISSING_SQL = """
+WITH cps AS (
+  SELECT cp FROM (VALUES ('2024022900'), ('2024030100'), ('2024043000'), ('2024050500'), ('2024050600')) AS c(cp)),
+asked AS (
+  SELECT 'edge_groupcall_detail' AS dataset, cp FROM cps
+  UNION ALL SELECT 'edge_groupmsg_detail', cp FROM cps
+  UNION ALL SELECT 'vertex_person_photo', cp FROM cps
+  UNION ALL SELECT 'imei_labels', cp FROM cps),
+counts AS (
+  SELECT 'edge_groupcall_detail' AS dataset, cp, count(*) AS n FROM call_record GROUP BY cp
+  UNION ALL SELECT 'edge_groupmsg_detail', cp, count(*) FROM message_record GROUP BY cp
+  UNION ALL SELECT 'vertex_person_photo', cp, count(*) FROM person_photo GROUP BY cp
+  UNION ALL SELECT 'imei_labels', cp, count(*) FROM imei_labels GROUP BY cp)
+SELECT a.dataset, a.cp, CASE WHEN coalesce(c.n, 0) > 0 THEN 'loaded' ELSE 'skipped' END AS status,
+       coalesce(c.n, 0) AS rows
+FROM asked a LEFT JOIN counts c ON a.dataset = c.dataset AND a.cp = c.cp
+"""
+
+# Rows loaded after the watermark 2024-04-15 00:00:00 UTC, per table and partition.
+NEW_PARTITIONS_SINCE_SQL = """
+WITH t AS (
+  SELECT 'call_record' AS dataset, cp, load_time FROM call_record
+  UNION ALL SELECT 'message_record', cp, load_time FROM message_record
+  UNION ALL SELECT 'hotel_stay', cp, load_time FROM hotel_stay
+  UNION ALL SELECT 'netbar_session', cp, load_time FROM netbar_session
+  UNION ALL SELECT 'cohotel_pair', cp, load_time FROM cohotel_pair
+  UNION ALL SELECT 'train_pair', cp, load_time FROM train_pair
+  UNION ALL SELECT 'flight_pair', cp, load_time FROM flight_pair
+  UNION ALL SELECT 'monthly_relation', cp, load_time FROM monthly_relation
+  UNION ALL SELECT 'person_photo', cp, load_time FROM person_photo
+  UNION ALL SELECT 'person_labels', cp, load_time FROM person_labels
+  UNION ALL SELECT 'phone_labels', cp, load_time FROM phone_labels
+  UNION ALL SELECT 'imei_labels', cp, load_time FROM imei_labels)
+SELECT dataset, cp, count(*) AS rows, min(load_time) AS first_arrival
+FROM t WHERE load_time > TIMESTAMPTZ '2024-04-15 00:00:00+00'
+GROUP BY dataset, cp
+"""
+
+LABEL_PARTITIONS_READY_SQL = """
+WITH c AS (
+  SELECT cp,
+         count(*) FILTER (WHERE src = 'person') AS person_rows,
+         count(*) FILTER (WHERE src = 'phone') AS phone_rows,
+         count(*) FILTER (WHERE src = 'imei') AS imei_rows
+  FROM (SELECT cp, 'person' AS src FROM person_labels
+        UNION ALL SELECT cp, 'phone' FROM phone_labels
+        UNION ALL SELECT cp, 'imei' FROM imei_labels)
+  GROUP BY cp)
+SELECT cp, person_rows, phone_rows, imei_rows, (person_rows > 0 AND phone_rows > 0 AND imei_rows > 0) AS ready
+FROM c
+"""

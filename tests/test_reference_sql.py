@@ -29,10 +29,16 @@ CASES = {
     "scan_partition_list": (scan_runs.scan_partition_list, scan_runs.SCAN_PARTITION_LIST_SQL),
     "fallback_time_report": (report_runs.fallback_time_report, report_runs.FALLBACK_TIME_REPORT_SQL),
     "late_rows_report": (report_runs.late_rows_report, report_runs.LATE_ROWS_REPORT_SQL),
+    "top_identifiers": (report_runs.top_identifiers, report_runs.TOP_IDENTIFIERS_SQL),
+    "key_collision_report": (report_runs.key_collision_report, report_runs.KEY_COLLISION_REPORT_SQL),
+    "job_status": (scan_runs.job_status, scan_runs.JOB_STATUS_SQL),
+    "scan_skip_missing": (scan_runs.scan_skip_missing, scan_runs.SCAN_SKIP_MISSING_SQL),
+    "new_partitions_since": (scan_runs.new_partitions_since, scan_runs.NEW_PARTITIONS_SINCE_SQL),
+    "label_partitions_ready": (scan_runs.label_partitions_ready, scan_runs.LABEL_PARTITIONS_READY_SQL),
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
     root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     con = duckdb.connect()
