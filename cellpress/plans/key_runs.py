@@ -293,3 +293,87 @@ ranked AS (
   FROM keyed)
 SELECT * EXCLUDE (pos) FROM ranked WHERE pos = 1
 """
+
+PROJECT_KEYED_SQL = """
+SELECT array_to_string(list_reverse(string_split(sfzh1, '')), '') || '_'
+       || array_to_string(list_reverse(string_split(sfzh2, '')), '') || '_'
+       || coalesce(hbrq, 'null') AS rowkey,
+       *
+FROM flight_pair
+"""
+
+# The key functions called from SQL over the sessions; the label key uses the person code.
+SQL_KEY_FUNCTIONS_SQL = """
+WITH k AS (
+  SELECT sfzh, siteid, start_time, end_time, cp,
+         array_to_string(list_reverse(string_split(sfzh, '')), '') AS k_single,
+         CASE WHEN start_time IS NULL THEN NULL
+              WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR)
+              WHEN end_time IS NULL THEN NULL
+              WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR)
+              ELSE '2334110400' END AS first_valid
+  FROM netbar_session)
+SELECT sfzh, siteid, start_time, end_time, k_single, first_valid,
+       k_single || '_' || array_to_string(list_reverse(string_split(siteid, '')), '') || '_'
+       || coalesce(first_valid, 'null') AS k_pair,
+       k_single || '_1536465911_' || coalesce(cp, 'null') AS k_label
+FROM k
+"""
+
+# One cell per column of every hotel stay row (repeats kept), values as cell text, null as ''.
+UNPIVOT_CELLS_SQL = """
+WITH keyed AS (
+  SELECT array_to_string(list_reverse(string_split(sfzh, '')), '') || '_'
+         || array_to_string(list_reverse(string_split(lgdm, '')), '') || '_'
+         || coalesce(CASE WHEN start_time IS NULL THEN NULL
+                          WHEN start_time <> 0 THEN CAST(start_time AS VARCHAR)
+                          WHEN end_time IS NULL THEN NULL
+                          WHEN end_time <> 0 THEN CAST(end_time AS VARCHAR)
+                          ELSE '2334110400' END, 'null') AS rowkey,
+         sfzh, lgdm, CAST(start_time AS VARCHAR) AS start_time, CAST(end_time AS VARCHAR) AS end_time,
+         room_no, guest_name, hotel_name, address
+  FROM hotel_stay)
+SELECT rowkey, 'f' AS family, qualifier, coalesce(value, '') AS value
+FROM keyed
+UNPIVOT INCLUDE NULLS (value FOR qualifier IN
+  (sfzh, lgdm, start_time, end_time, room_no, guest_name, hotel_name, address))
+"""
+
+# Base-36 digits of the call durations, lower case, most significant first; 0 gives ''.
+RECODE_ID_TO_TOKEN_SQL = """
+SELECT duration_s,
+       CASE WHEN duration_s IS NULL THEN NULL WHEN duration_s = 0 THEN ''
+            ELSE lower(to_base(duration_s, 36)) END AS token
+FROM call_record
+"""
+
+# The distinct label source values and the three type words, read as base-36 numbers.
+RECODE_TOKEN_TO_ID_SQL = """
+WITH tokens AS (
+  SELECT source AS token FROM person_labels
+  UNION SELECT source FROM phone_labels
+  UNION SELECT source FROM imei_labels
+  UNION SELECT 'person' UNION SELECT 'phone' UNION SELECT 'imei')
+SELECT token,
+       CASE WHEN token = '' THEN CAST(0 AS BIGINT)
+            ELSE list_reduce(list_transform(string_split(token, ''),
+                                            lambda c: CAST(instr('0123456789abcdefghijklmnopqrstuvwxyz', c) - 1 AS BIGINT)),
+                             lambda acc, d: acc * 36 + d) END AS id
+FROM tokens
+"""
+
+# Every person photo value as cell text: binary as upper-case hex, timestamps in UTC with a
+# fraction of at least one digit, null as ''.
+PROJECT_STRINGIFY_SQL = """
+SELECT coalesce(zjhm, '') AS zjhm,
+       coalesce(hex(photo), '') AS photo,
+       coalesce(photo_fmt, '') AS photo_fmt,
+       coalesce(CAST(capture_time AS VARCHAR), '') AS capture_time,
+       coalesce(source, '') AS source,
+       coalesce(cp, '') AS cp,
+       CASE WHEN load_time IS NULL THEN ''
+            ELSE strftime(timezone('UTC', load_time), '%Y-%m-%d %H:%M:%S') || '.'
+                 || coalesce(nullif(rtrim(lpad(CAST((epoch_us(load_time) % 1000000 + 1000000) % 1000000 AS VARCHAR),
+                                               6, '0'), '0'), ''), '0') END AS load_time
+FROM person_photo
+"""

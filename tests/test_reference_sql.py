@@ -29,6 +29,12 @@ CASES = {
     "scan_partition_list": (scan_runs.scan_partition_list, scan_runs.SCAN_PARTITION_LIST_SQL),
     "fallback_time_report": (report_runs.fallback_time_report, report_runs.FALLBACK_TIME_REPORT_SQL),
     "late_rows_report": (report_runs.late_rows_report, report_runs.LATE_ROWS_REPORT_SQL),
+    "project_keyed": (key_runs.project_keyed, key_runs.PROJECT_KEYED_SQL),
+    "sql_key_functions": (key_runs.sql_key_functions, key_runs.SQL_KEY_FUNCTIONS_SQL),
+    "unpivot_cells": (key_runs.unpivot_cells, key_runs.UNPIVOT_CELLS_SQL),
+    "recode_id_to_token": (key_runs.recode_id_to_token, key_runs.RECODE_ID_TO_TOKEN_SQL),
+    "recode_token_to_id": (key_runs.recode_token_to_id, key_runs.RECODE_TOKEN_TO_ID_SQL),
+    "project_stringify": (key_runs.project_stringify, key_runs.PROJECT_STRINGIFY_SQL),
     "top_identifiers": (report_runs.top_identifiers, report_runs.TOP_IDENTIFIERS_SQL),
     "key_collision_report": (report_runs.key_collision_report, report_runs.KEY_COLLISION_REPORT_SQL),
     "job_status": (scan_runs.job_status, scan_runs.JOB_STATUS_SQL),
