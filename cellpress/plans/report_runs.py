@@ -214,3 +214,37 @@ KEY_COLLISION_REPORT_SQL = """
         FROM imei_labels GROUP BY ALL)
   GROUP BY cp, rowkey HAVING count(*) >= 2
 """
+
+# Per (table, identifier column): rows, nulls, empty, padded with Unicode white space at either end
+# (the class lists the white-space code points), and containing a character upper-casing changes.
+IDENTIFIER_QUALITY_REPORT_SQL = r"""
+WITH ids AS (
+  SELECT 'call_record' AS "table", 'start_phone' AS "column", start_phone AS v FROM call_record
+  UNION ALL SELECT 'call_record', 'end_phone', end_phone FROM call_record
+  UNION ALL SELECT 'message_record', 'start_phone', start_phone FROM message_record
+  UNION ALL SELECT 'message_record', 'end_phone', end_phone FROM message_record
+  UNION ALL SELECT 'hotel_stay', 'sfzh', sfzh FROM hotel_stay
+  UNION ALL SELECT 'hotel_stay', 'lgdm', lgdm FROM hotel_stay
+  UNION ALL SELECT 'netbar_session', 'sfzh', sfzh FROM netbar_session
+  UNION ALL SELECT 'netbar_session', 'siteid', siteid FROM netbar_session
+  UNION ALL SELECT 'cohotel_pair', 'sfzh1', sfzh1 FROM cohotel_pair
+  UNION ALL SELECT 'cohotel_pair', 'sfzh2', sfzh2 FROM cohotel_pair
+  UNION ALL SELECT 'train_pair', 'sfzh1', sfzh1 FROM train_pair
+  UNION ALL SELECT 'train_pair', 'sfzh2', sfzh2 FROM train_pair
+  UNION ALL SELECT 'flight_pair', 'sfzh1', sfzh1 FROM flight_pair
+  UNION ALL SELECT 'flight_pair', 'sfzh2', sfzh2 FROM flight_pair
+  UNION ALL SELECT 'monthly_relation', 'sfzh1', sfzh1 FROM monthly_relation
+  UNION ALL SELECT 'monthly_relation', 'sfzh2', sfzh2 FROM monthly_relation
+  UNION ALL SELECT 'person_photo', 'zjhm', zjhm FROM person_photo
+  UNION ALL SELECT 'person_labels', 'nodenum', nodenum FROM person_labels
+  UNION ALL SELECT 'phone_labels', 'nodenum', nodenum FROM phone_labels
+  UNION ALL SELECT 'imei_labels', 'nodenum', nodenum FROM imei_labels)
+SELECT "table", "column", count(*) AS rows,
+       count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v = '') AS empty,
+       count(*) FILTER (WHERE v <> '' AND regexp_matches(v,
+         '^[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]$'))
+         AS padded,
+       count(*) FILTER (WHERE v <> upper(v)) AS lower_case
+FROM ids GROUP BY "table", "column"
+"""

@@ -35,6 +35,8 @@ CASES = {
     "recode_id_to_token": (key_runs.recode_id_to_token, key_runs.RECODE_ID_TO_TOKEN_SQL),
     "recode_token_to_id": (key_runs.recode_token_to_id, key_runs.RECODE_TOKEN_TO_ID_SQL),
     "project_stringify": (key_runs.project_stringify, key_runs.PROJECT_STRINGIFY_SQL),
+    "identifier_quality_report": (report_runs.identifier_quality_report,
+                                  report_runs.IDENTIFIER_QUALITY_REPORT_SQL),
     "top_identifiers": (report_runs.top_identifiers, report_runs.TOP_IDENTIFIERS_SQL),
     "key_collision_report": (report_runs.key_collision_report, report_runs.KEY_COLLISION_REPORT_SQL),
     "job_status": (scan_runs.job_status, scan_runs.JOB_STATUS_SQL),
