@@ -65,7 +65,7 @@ def _spark_rows(df):
 
 
 def _duck_rows(con, sql):
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     arrays = [a.cast(pa.int64()) if pa.types.is_timestamp(a.type) else a for a in table.columns]
     table = pa.table(arrays, names=table.column_names)
     return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
