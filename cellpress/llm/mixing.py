@@ -29,7 +29,7 @@ TURNS = 1000
 EXPONENT = 0.8
 
 #: Rows that are numbered together.
-BUCKET_ROWS = 10_000
+BUCKET_ROWS = 1000
 
 #: Up to so many sources, their turns are broadcast: one row each, and one number for each turn of a round.
 BROADCAST_SOURCES = 10_000
