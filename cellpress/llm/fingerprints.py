@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpress.llm.words import SLICE_BYTES, add_columns, as_texts, span_hashes
+from cellpress.llm.words import SLICE_BYTES, add_columns, as_texts, slices, span_hashes
 
 #: Bytes of a chunk: at least, normally and at most. The hash covers 32 bytes, so it never looks beyond its own chunk.
 LEAST, NORMAL, MOST = 32, 64, 256
@@ -143,7 +143,7 @@ def edited_likeness(spark: SparkSession, root: str) -> DataFrame:
                       ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
 
     def compare(batches):
-        for batch in batches:
+        for batch in (b.slice(low, high - low) for b in batches for low, high in slices(b.column(1))):
             ids, texts, nexts = (batch.column(i).to_pylist() for i in range(3))
             edited = [t[:len(t) - len(t) // 3] + n[:len(t) // 3] for t, n in zip(texts, nexts)]
             own, changed, following = (chunk_sets(pa.array(x, pa.string())) for x in (texts, edited, nexts))

@@ -186,5 +186,6 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(docs, learn_formats(docs), keep=["doc_id"])
     known = F.filter("secrets", lambda s: s["kind"] != "format")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS],
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, KINDS),
                         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

@@ -40,7 +40,8 @@ def test_formats_find_what_patterns_miss(spark):
     assert [(s.kind, s.start, s.end) for s in found] == [("format", 2, 2 + len(stray))]
 
 
-def test_documents_of_the_smallest_tables(spark, tables_root):
+def test_documents_of_the_small_tables(spark, tables_root):
+    tables_root = tables_root.replace("sf0.001", "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_root}/documents.parquet").collect()}
     rows = secrets.document_secrets(spark, tables_root).collect()
     assert len(rows) == len(texts)
@@ -48,7 +49,8 @@ def test_documents_of_the_smallest_tables(spark, tables_root):
         known = plain_search(texts[r.doc_id])
         assert r.base_sha256 == hashlib.sha256(",".join(known).encode()).hexdigest()
         assert set(known) <= set(r.spans.split(",")) | {""}
-        assert r.n_assign + r.n_access + r.n_hex == len(known)
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(k.startswith(kind) for k in known) for kind in secrets.KINDS]
+    assert sum(r.n_assign for r in rows) > 10
 
 
 def test_empty_table(spark):
