@@ -4,9 +4,9 @@ Patterns find assignments such as ``token = "..."``, access keys and long hexade
 numbers. What they find teaches the formats: the credentials of a kind make a prefix
 tree, and states that are followed by much the same characters are merged (Hoeffding's
 bound tells how far frequencies may differ by chance). The result is a probabilistic
-automaton for each kind, and one for ordinary long tokens. Every other long token is
-scored by all of them, and one that a credential format explains far better than the
-ordinary one is a find of the kind ``format``.
+automaton for each kind, and one for ordinary words. All pattern finds and every other
+long token are scored by them, and a token that a credential format explains far better
+than the ordinary one is a find of the kind ``format``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from math import log, log10, sqrt
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ LEAST_ASSIGN, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
 
+#: Ordinary words: what long tokens are told apart from.
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+
 #: Each automaton is learned from at most so many different examples, those with the smallest hashes.
 EXAMPLES = 2000
 
@@ -132,8 +136,14 @@ def other_tokens(text: str, known: list[tuple[int, int, int, str]]) -> list[tupl
             if MIXED.match(m[0]) and not any(start < m.end() and m.start() < end for start, _, end, _ in known)]
 
 
+def ordinary_word(text: str, known: list[tuple[int, int, int, str]]) -> str | None:
+    """A text's ordinary word with the smallest hash, outside pattern finds."""
+    return min((m[0] for m in ORDINARY.finditer(text) if not any(start < m.end() and m.start() < end for start, _, end, _ in known)),
+               key=lambda w: (crc32(w.encode()), w), default=None)
+
+
 def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> dict[str, Automaton]:
-    """An automaton for each kind that the patterns find in ``docs``, and one for the ``ordinary`` long tokens.
+    """An automaton for each kind that the patterns find in ``docs``, and one for ``ordinary`` words.
 
     Patterns label all texts; only the number of examples taken from them is bounded.
     """
@@ -142,7 +152,7 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMP
         for text in texts.to_pylist():
             known = known_spans(text or "")
             out.append([{"kind": KINDS[kind], "token": token} for _, kind, _, token in known]
-                       + [{"kind": "ordinary", "token": text[a:b]} for a, b in other_tokens(text or "", known)])
+                       + [{"kind": "ordinary", "token": w} for w in [ordinary_word(text or "", known)] if w])
         return [pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("token", pa.string())])))]
 
     tokens = add_columns(docs, text_col, "found array<struct<kind:string,token:string>>", lambda: label, keep=[]).select(F.inline("found")).distinct().persist()
@@ -156,24 +166,24 @@ def find_secrets(docs: DataFrame, formats: dict[str, Automaton], text_col: str =
     """``docs`` with ``secrets``, an array of ``kind, start, end, odds`` in text order; positions are characters, the end is exclusive.
 
     ``odds`` is how much likelier (as a power of ten) the best credential format
-    is than the ordinary one, for finds of the kind ``format``; null for pattern
-    finds, which need no score. Null and empty texts have none. Without
-    automata for credentials and for ordinary tokens, patterns alone count. A column
-    named ``secrets`` is replaced.
+    is than the ordinary one. It decides on finds of the kind ``format``; pattern
+    finds stay at any odds. Null and empty texts have none. Without automata for
+    credentials and for ordinary words, patterns alone count and have null
+    odds. A column named ``secrets`` is replaced.
     """
     kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("odds", pa.float64())]))
     ordinary, credential = formats.get("ordinary"), [a for k, a in formats.items() if k != "ordinary"]
+    scored = bool(ordinary and credential)
+    odds = lambda token: max(a.score(token) for a in credential) - ordinary.score(token) if scored else None
 
     def search(texts: pa.Array):
         out = []
         for text in texts.to_pylist():
             known = known_spans(text or "")
-            found = [(start, kind, {"kind": KINDS[kind], "start": start, "end": end}) for start, kind, end, _ in known]
-            for start, end in other_tokens(text or "", known) if ordinary and credential else ():
-                token = text[start:end]
-                odds = max(a.score(token) for a in credential) - ordinary.score(token)
-                if odds >= LEAST_ODDS:
-                    found.append((start, len(KINDS), {"kind": "format", "start": start, "end": end, "odds": odds}))
+            found = [(start, kind, {"kind": KINDS[kind], "start": start, "end": end, "odds": odds(token)}) for start, kind, end, token in known]
+            for start, end in other_tokens(text or "", known) if scored else ():
+                if (likelier := odds(text[start:end])) >= LEAST_ODDS:
+                    found.append((start, len(KINDS), {"kind": "format", "start": start, "end": end, "odds": likelier}))
             out.append([x for _, _, x in sorted(found, key=lambda f: f[:2])])
         return [pa.array(out, kind_of)]
 
