@@ -82,7 +82,11 @@ class Automaton:
             else:
                 self.next[state][open_edges[0]] = match
                 self._fold(match, child)
-                at = min(at, settled.index(match))
+                at = 0  # any settled state may have got new edges
+        # Only settled states can be reached now.
+        number = {state: i for i, state in enumerate(settled)}
+        self.next = [{c: number[to] for c, to in self.next[state].items()} for state in settled]
+        self.count = [dict(self.count[state]) for state in settled]
         self.total = [sum(c.values()) for c in self.count]
 
     def _alike(self, a: int, b: int) -> bool:
