@@ -53,17 +53,47 @@ def reply(bucket: int, blocks: np.ndarray, keys: np.ndarray, numbers: np.ndarray
     return _packed(blocks, np.full(len(keys), bucket, dtype=np.int32), keys[order], None if numbers is None else numbers[order], blocks)
 
 
+def answer(bucket: int, question: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """Rows with a number for every key of the rows in ``question``, in the order in which ``received`` gives them.
+
+    The keys stay out: a block finds the numbers in the order of its own keys.
+    """
+    ends = np.cumsum([len(k) // 8 for k in question["keys"].to_pylist()]).tolist()
+    cut = pa.array([_pack(numbers[i:j]) for i, j in zip([0, *ends], ends)], pa.binary())
+    n = question.num_rows
+    return pa.Table.from_arrays([question["block"], pa.array(np.full(n, bucket, np.int32)), pa.array([b""] * n, pa.binary()), cut], schema=_SENT)
+
+
+def answered(table: pa.Table) -> np.ndarray:
+    """The numbers that all buckets gave a block, in the ascending order of its keys."""
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, table.sort_by("bucket")["numbers"].to_pylist())])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as their count, a byte for each, and those outside 0 to 254 at the end."""
+    small = np.where((numbers >= 0) & (numbers < 255), numbers, 255).astype(np.uint8)
+    return np.int64(len(numbers)).tobytes() + small.tobytes() + numbers[small == 255].astype(np.int64).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    numbers = np.frombuffer(data, np.uint8, n, 8).astype(np.int64)
+    numbers[numbers == 255] = np.frombuffer(data[8 + n:], np.int64)
+    return numbers
+
+
 def _packed(block, bucket, keys, numbers, by) -> pa.Table:
     heads = np.flatnonzero(np.diff(by, prepend=-1))
     ends = np.append(heads[1:], len(by))
-    cut = lambda a: pa.array([b"" if a is None else a[i:j].tobytes() for i, j in zip(heads, ends)], pa.binary())
-    return pa.Table.from_arrays([pa.array(block[heads]), pa.array(bucket[heads]), cut(keys), cut(numbers)], schema=_SENT)
+    packed = pa.array([keys[i:j].tobytes() for i, j in zip(heads, ends)], pa.binary())
+    numbers = pa.array([b"" if numbers is None else _pack(numbers[i:j]) for i, j in zip(heads, ends)], pa.binary())
+    return pa.Table.from_arrays([pa.array(block[heads]), pa.array(bucket[heads]), packed, numbers], schema=_SENT)
 
 
-def received(table: pa.Table, number_type=np.int64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``block, key, number`` of all keys in the rows of a group, in no order."""
+def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``block, key, number`` of all keys in the rows of a group, row by row."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint64)
-    numbers = np.frombuffer(b"".join(table["numbers"].to_pylist()), dtype=number_type)
+    numbers = np.concatenate([np.zeros(0, np.int64), *[_unpack(n) for n in table["numbers"].to_pylist() if n]])
     sizes = np.array([len(k) // 8 for k in table["keys"].to_pylist()], dtype=np.int64)
     return np.repeat(table["block"].to_numpy(), sizes), keys, numbers
 

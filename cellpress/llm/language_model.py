@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellpress.llm.blocks import SENT, block_count, in_blocks, received, reply, send
+from cellpress.llm.blocks import SENT, answer, answered, block_count, in_blocks, received, send
 from cellpress.llm.language import held_out
 from cellpress.llm.words import LOWER, SPACED, as_texts, mix, slices, span_hashes, split
 
@@ -60,12 +60,6 @@ def _counted(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys, np.bincount(which, weights=taught, minlength=len(keys)).astype(np.int64)
 
 
-def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, their sums, and the place of each given key among them."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(which, weights=numbers, minlength=len(distinct)).astype(np.int64), which
-
-
 def training_size(texts: DataFrame, buckets: int) -> tuple[int, int]:
     """N and V: the tokens of ``texts.text``, one end for each text among them, and the distinct ones."""
     def list_words(batches):
@@ -111,16 +105,14 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         return send(key[0].as_py(), keys, blocks, own)
 
     def add_up(key, table):
-        block, keys, own = received(table)
-        _, total, which = _summed(keys, own)
-        # A block knows its own counts, so it hears only of those that others add to.
-        more = total[which] != own
-        return reply(key[0].as_py(), block[more], keys[more], total[which][more])
+        _, keys, own = received(table)
+        _, which = np.unique(keys, return_inverse=True)
+        # A block knows its own counts; what others add is mostly nothing and packs well.
+        return answer(key[0].as_py(), table, np.bincount(which, weights=own).astype(np.int64)[which] - own)
 
     def score(key, table, answers):
-        tokens, before, first, arcs, keys, count = counts_of(table)
-        _, known, total = received(answers)
-        count[np.searchsorted(keys, known)] = total
+        tokens, before, first, arcs, keys, own = counts_of(table)
+        count = own + answered(answers)
         of = lambda wanted: count[np.searchsorted(keys, wanted)]
         word, history, arc = of(tokens), of(before), of(arcs)
         base = (word + 0.5) / scale
