@@ -47,7 +47,7 @@ def send(block: int, keys: np.ndarray, buckets: int, numbers: np.ndarray | None
 
 
 def reply(bucket: int, blocks: np.ndarray, keys: np.ndarray, numbers: np.ndarray | None = None) -> pa.Table:
-    """Rows for the blocks that ``keys`` belong to."""
+    """Rows for the blocks that ``keys`` belong to; those of each block are distinct and in ascending order."""
     order = np.argsort(blocks, kind="stable")
     blocks = blocks[order]
     return _packed(blocks, np.full(len(keys), bucket, dtype=np.int32), keys[order], None if numbers is None else numbers[order], blocks)
@@ -58,7 +58,7 @@ def answer(bucket: int, question: pa.Table, numbers: np.ndarray) -> pa.Table:
 
     The keys stay out: a block finds the numbers in the order of its own keys.
     """
-    ends = np.cumsum([len(k) // 8 for k in question["keys"].to_pylist()]).tolist()
+    ends = np.cumsum([_key_count(k) for k in question["keys"].to_pylist()]).tolist()
     cut = pa.array([_pack(numbers[i:j]) for i, j in zip([0, *ends], ends)], pa.binary())
     n = question.num_rows
     return pa.Table.from_arrays([question["block"], pa.array(np.full(n, bucket, np.int32)), pa.array([b""] * n, pa.binary()), cut], schema=_SENT)
@@ -69,6 +69,25 @@ def answered(table: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *map(_unpack, table.sort_by("bucket")["numbers"].to_pylist())])
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending distinct keys as the first one and the steps between them, byte by byte: first all lowest bytes, and so on."""
+    steps = np.diff(keys)
+    width = (int(steps.max()).bit_length() + 7) // 8 if len(steps) else 0
+    return keys[:1].tobytes() + bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _key_count(data: bytes) -> int:
+    return 1 + (len(data) - 9) // data[8] if data[8] else 1
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    keys = np.zeros((_key_count(data), 8), dtype=np.uint8)
+    keys[0] = np.frombuffer(data, np.uint8, 8)
+    if width := data[8]:
+        keys[1:, :width] = np.frombuffer(data, np.uint8, -1, 9).reshape(width, -1).T
+    return np.cumsum(keys.view(np.uint64).ravel())
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Whole numbers as their count, a byte for each, and those outside 0 to 254 at the end."""
     small = np.where((numbers >= 0) & (numbers < 255), numbers, 255).astype(np.uint8)
@@ -85,17 +104,17 @@ def _unpack(data: bytes) -> np.ndarray:
 def _packed(block, bucket, keys, numbers, by) -> pa.Table:
     heads = np.flatnonzero(np.diff(by, prepend=-1))
     ends = np.append(heads[1:], len(by))
-    packed = pa.array([keys[i:j].tobytes() for i, j in zip(heads, ends)], pa.binary())
+    packed = pa.array([_pack_keys(keys[i:j]) for i, j in zip(heads, ends)], pa.binary())
     numbers = pa.array([b"" if numbers is None else _pack(numbers[i:j]) for i, j in zip(heads, ends)], pa.binary())
     return pa.Table.from_arrays([pa.array(block[heads]), pa.array(bucket[heads]), packed, numbers], schema=_SENT)
 
 
 def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``block, key, number`` of all keys in the rows of a group, row by row."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint64)
+    keys = [_unpack_keys(k) for k in table["keys"].to_pylist()]
     numbers = np.concatenate([np.zeros(0, np.int64), *[_unpack(n) for n in table["numbers"].to_pylist() if n]])
-    sizes = np.array([len(k) // 8 for k in table["keys"].to_pylist()], dtype=np.int64)
-    return np.repeat(table["block"].to_numpy(), sizes), keys, numbers
+    blocks = np.repeat(table["block"].to_numpy(), np.array([len(k) for k in keys], dtype=np.int64))
+    return blocks, np.concatenate([np.zeros(0, np.uint64), *keys]), numbers
 
 
 def contains(found: np.ndarray, keys: np.ndarray) -> np.ndarray:

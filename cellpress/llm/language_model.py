@@ -54,10 +54,10 @@ def _arcs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + tokens)
 
 
-def _counted(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each was taught."""
+def _counted(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, how often each was taught, and the place of each given key among them."""
     keys, which = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(which, weights=taught, minlength=len(keys)).astype(np.int64)
+    return keys, np.bincount(which, weights=taught, minlength=len(keys)).astype(np.int64), which
 
 
 def training_size(texts: DataFrame, buckets: int) -> tuple[int, int]:
@@ -97,11 +97,14 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         taught = np.repeat(table["trained"].to_numpy().astype(bool), np.diff(first))
         arcs = _arcs(before, tokens)
         starts = first[:-1]
-        keys, own = _counted(np.concatenate([tokens, before[starts], arcs]), np.concatenate([taught, taught[starts], taught]))
-        return tokens, before, first, arcs, keys, own
+        keys, own, which = _counted(np.concatenate([tokens, before[starts], arcs]), np.concatenate([taught, taught[starts], taught]))
+        word, begin, arc = np.split(which, [len(tokens), len(tokens) + len(starts)])
+        history = np.concatenate([word[:0], begin[:1], word[:-1]])
+        history[starts] = begin
+        return first, keys, own, word, history, arc
 
     def list_counts(key, table):
-        *_, keys, own = counts_of(table)
+        _, keys, own, *_ = counts_of(table)
         return send(key[0].as_py(), keys, blocks, own)
 
     def add_up(key, table):
@@ -111,14 +114,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         return answer(key[0].as_py(), table, np.bincount(which, weights=own).astype(np.int64)[which] - own)
 
     def score(key, table, answers):
-        tokens, before, first, arcs, keys, own = counts_of(table)
+        first, _, own, *places = counts_of(table)
         count = own + answered(answers)
-        of = lambda wanted: count[np.searchsorted(keys, wanted)]
-        word, history, arc = of(tokens), of(before), of(arcs)
+        word, history, arc = (count[p] for p in places)
         base = (word + 0.5) / scale
         fail = prior / (history + prior)
         steps = np.where(arc > 0, np.log10((arc + prior * base) / (history + prior)), np.log10(fail) + np.log10(base))
-        add = lambda x: np.add.reduceat(x, first[:-1]) if len(tokens) else x[:0]
+        add = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else x
         out = [table["doc_id"], table["trained"], np.diff(first), add((word > 0).astype(np.int64)), np.full(table.num_rows, size, np.int64),
                add(np.log10(base)), add(steps)]
         return pa.Table.from_arrays([x if isinstance(x, pa.ChunkedArray) else pa.array(x) for x in out], schema.names)
