@@ -99,6 +99,27 @@ def balanced_shards(docs: DataFrame, shards: int = 8, text_col: str = "text", or
             .select(*[F.col(f"`{c}`") for c in keep], "size", "shard", (F.col("_number") - F.get(starts, F.col("shard"))).alias("slot")))
 
 
+def shards_of_files(docs: DataFrame, shards: int = 8, text_col: str = "text") -> DataFrame:
+    """``docs``, as read from files, with ``shard`` and ``slot``, cut in the order in which the files hold them.
+
+    Files are taken in the order of their names. No row moves: bytes are summed for
+    each file, and only files with a cut are looked at row by row. Columns named
+    ``shard`` or ``slot`` are replaced.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    found = docs.select(F.struct(*columns).alias("_all"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
+                        text_bytes(text_col).alias("size"))
+    names = sorted(r[0] for r in found.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_part int, _file string")
+    # One row for each file.
+    found = found.join(F.broadcast(files), "_file")
+    before, cuts = _cuts(found.select("_part", "_row", F.col("_row").alias("_id"), "size", F.lit(0).cast("bigint").alias("_group")), shards, False)
+    found = found.withColumn("_number", F.col("_row") + _lookup(F.col("_part"), before))
+    shard = sum((F.when(F.col("_number") >= c, 1).otherwise(0) for c in cuts), F.lit(0)).cast("int")
+    start = F.get(F.lit([0, *cuts]).cast("array<bigint>"), F.col("shard"))
+    return found.withColumn("shard", shard).select("_all.*", "shard", (F.col("_number") - start).alias("slot"))
+
+
 def shard_listing(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard among eight of equal bytes, and its slot there."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
