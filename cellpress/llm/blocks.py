@@ -69,7 +69,7 @@ def answered(table: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *map(_unpack, table.sort_by("bucket")["numbers"].to_pylist())])
 
 
-def _pack_keys(keys: np.ndarray) -> bytes:
+def pack_keys(keys: np.ndarray) -> bytes:
     """Ascending distinct keys as the first one and the steps between them, byte by byte: first all lowest bytes, and so on."""
     steps = np.diff(keys)
     width = (int(steps.max()).bit_length() + 7) // 8 if len(steps) else 0
@@ -80,7 +80,7 @@ def _key_count(data: bytes) -> int:
     return 1 + (len(data) - 9) // data[8] if data[8] else 1
 
 
-def _unpack_keys(data: bytes) -> np.ndarray:
+def unpack_keys(data: bytes) -> np.ndarray:
     keys = np.zeros((_key_count(data), 8), dtype=np.uint8)
     keys[0] = np.frombuffer(data, np.uint8, 8)
     if width := data[8]:
@@ -104,14 +104,14 @@ def _unpack(data: bytes) -> np.ndarray:
 def _packed(block, bucket, keys, numbers, by) -> pa.Table:
     heads = np.flatnonzero(np.diff(by, prepend=-1))
     ends = np.append(heads[1:], len(by))
-    packed = pa.array([_pack_keys(keys[i:j]) for i, j in zip(heads, ends)], pa.binary())
+    packed = pa.array([pack_keys(keys[i:j]) for i, j in zip(heads, ends)], pa.binary())
     numbers = pa.array([b"" if numbers is None else _pack(numbers[i:j]) for i, j in zip(heads, ends)], pa.binary())
     return pa.Table.from_arrays([pa.array(block[heads]), pa.array(bucket[heads]), packed, numbers], schema=_SENT)
 
 
 def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``block, key, number`` of all keys in the rows of a group, row by row."""
-    keys = [_unpack_keys(k) for k in table["keys"].to_pylist()]
+    keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
     numbers = np.concatenate([np.zeros(0, np.int64), *[_unpack(n) for n in table["numbers"].to_pylist() if n]])
     blocks = np.repeat(table["block"].to_numpy(), np.array([len(k) for k in keys], dtype=np.int64))
     return blocks, np.concatenate([np.zeros(0, np.uint64), *keys]), numbers

@@ -23,8 +23,8 @@ DIMENSIONS = 1024
 #: What a text without letters is said to be.
 UNDETERMINED = "und"
 
-#: A text with a smaller cosine resembles no language that was learned.
-LEAST_SCORE = 0.05
+#: A text without a larger cosine resembles no language that was learned. Short texts have small ones.
+LEAST_SCORE = 0.0
 
 #: Symbols: 0 for anything between words, 1 to 26 for a to z; other letters share the rest by code point.
 _SYMBOLS = 128
@@ -144,7 +144,7 @@ def keep_known_languages(docs: DataFrame, least_score: float = LEAST_SCORE) -> D
     """The rows of ``docs`` whose text is in one of the languages that its ``lang`` column teaches."""
     prototypes = learn_prototypes(docs)
     named = identify(docs.select(F.struct("*").alias("_all"), "text"), prototypes, keep=["_all"])
-    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("_all.*")
+    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > least_score)).select("_all.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellpress.llm.blocks import SENT, answer, answered, block_count, in_blocks, received, send
+from cellpress.llm.blocks import SENT, answer, answered, block_count, in_blocks, pack_keys, received, send, unpack_keys
 from cellpress.llm.components import connected
 from cellpress.llm.words import LOWER, SPACED, as_texts, mix, slices, span_hashes, split, window_hashes
 from cellpress.workspace import run_root
@@ -38,7 +38,10 @@ SHINGLE = 5
 #: Similarity in hundredths.
 THRESHOLD = 80
 
-GROUPS = 64
+GROUPS = 64  # a power of two
+
+#: Sets are compared by the upper 48 bits of their hashes; the lower ones would only take room.
+_SPARED = np.uint64(16)
 
 #: Sets in a leaf, and points in a box inside it. Lookups in a leaf come in groups of as many sets.
 LEAF, BOX = 512, 16
@@ -121,7 +124,7 @@ def shared_sets(docs: DataFrame, id_col: str, text_col: str, threshold: int, blo
             # Rarest first, the unshared ones before all others: so many that the rest can't reach the threshold.
             prefix = n + threshold * n // -100 + 1 - (n - len(own_hashes))
             order = np.lexsort((own_hashes, cut(own_hashes), own_texts))[:prefix]
-            shared.append(own_hashes.tobytes())
+            shared.append(pack_keys(own_hashes >> _SPARED << _SPARED))
             rare.append(own_hashes[order].view(np.int64))
         return pa.Table.from_arrays([table["doc_id"], table["text_hash"], pa.array(sizes.astype(np.int32)), pa.array(nodes, mask=sizes == 0),
                                      pa.array(shared, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n", "node", "shared", "rare"])
@@ -137,14 +140,14 @@ class Points:
     def __init__(self, table: pa.Table):
         self.node, self.component = table["node"].to_numpy(), table["component"].to_numpy()
         self.n = table["n"].to_numpy().astype(np.int64)
-        self.sets = [np.frombuffer(s, np.uint64) for s in table["shared"].to_pylist()]
+        self.sets = [unpack_keys(s) for s in table["shared"].to_pylist()]
         self.counts = group_counts(self.sets)
 
 
 def group_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles of each set fall in each group."""
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    group = (np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(GROUPS)).astype(np.int64)
+    group = (np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(32) & np.uint64(GROUPS - 1)).astype(np.int64)
     return np.bincount(row * GROUPS + group, minlength=len(sets) * GROUPS).reshape(-1, GROUPS)
 
 
