@@ -127,15 +127,17 @@ def find_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
                          F.col(f"`{item_text_col}`").cast("string").alias("text")).where("text is not null and item_id is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // pass_bytes) or 1
-    carried = [c for c in docs.columns if c not in ("n_words", "passages")] if keep is None else keep
-    out, found = docs, []
+    carried = [c for c in docs.columns if c.lower() not in ("n_words", "passages")] if keep is None else keep
+    out, found, prefix = docs, [], "_passages"
+    while any(c.lower().startswith(prefix) for c in docs.columns):
+        prefix = f"_{prefix}"
     for k in range(passes):
         group = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
         ids = group["item_id"].to_pylist()
         texts = group["text"].combine_chunks() if len(ids) else pa.array([], pa.string())
         tables = spark.sparkContext.broadcast((ids, pattern_tables(texts, window)))
         last = k == passes - 1
-        found.append(f"_passages_{k}")
+        found.append(f"{prefix}_{k}")
         out = add_columns(out, text_col, f"n_words bigint, {found[-1]} {_FOUND}", _searcher(tables),
                           [*carried, *([] if last else [text_col]), *found[:-1]])
     merged = F.concat(*found) if passes > 1 else F.col(found[0])

@@ -31,6 +31,9 @@ EXPONENT = 0.8
 #: Rows that are numbered together.
 BUCKET_ROWS = 1000
 
+#: Buckets of a source that are added up together.
+STRETCH_BUCKETS = 10_000
+
 #: Up to so many sources, their turns are broadcast: one row each, and one number for each turn of a round.
 BROADCAST_SOURCES = 10_000
 
@@ -58,35 +61,33 @@ def turns_of_sources(weights: list[float], turns: int = TURNS) -> list[list[int]
     return given
 
 
-def _numbered(docs: DataFrame, source_col: str, buckets: int) -> DataFrame:
-    """``docs`` with ``_n``, the number of each row within its source from 0, and ``_source``.
+def _numbered(rows: DataFrame, buckets: int) -> DataFrame:
+    """``_all, _source`` with ``_n``, the number of each row within its source from 0.
 
-    Rows are numbered within buckets of their hash, so that no source is ordered in one task.
+    Rows are numbered within buckets of their hash, and buckets are added up within
+    stretches and then those, so that no source is ordered in one task.
     """
-    docs = docs.withColumns({"_source": F.col(f"`{source_col}`").cast("string"), "_row": F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])})
+    docs = rows.withColumn("_row", F.xxhash64("_all"))
     docs = docs.withColumns({"_known": F.col("_source").isNotNull(), "_name": F.coalesce("_source", F.lit("")), "_bucket": F.pmod("_row", F.lit(buckets))})
     key = ["_known", "_name", "_bucket"]
     sizes = docs.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy("_known", "_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*key, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    before = lambda size, by, *within: F.coalesce(F.sum(size).over(
+        Window.partitionBy("_known", "_name", *within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    stretch = ["_known", "_name", "_stretch"]
+    sizes = sizes.withColumn("_stretch", F.floor(F.col("_bucket") / STRETCH_BUCKETS))
+    stretches = sizes.groupBy(*stretch).agg(F.sum("_size").alias("_all_sizes")).select(*stretch, before("_all_sizes", "_stretch").alias("_ahead"))
+    starts = (sizes.withColumn("_start", before("_size", "_bucket", "_stretch")).join(stretches, stretch)
+              .select(*key, (F.col("_start") + F.col("_ahead")).alias("_start")))
     within = docs.withColumn("_at", F.row_number().over(Window.partitionBy(*key).orderBy("_row")))
     return within.join(starts, key).withColumn("_n", F.col("_start") + F.col("_at") - 1)
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", turns: int = TURNS,
-                exponent: float = EXPONENT) -> DataFrame:
-    """``docs`` with ``epoch`` and ``position`` (both from 0), the place of each row in the mixture.
-
-    ``weights`` maps sources to positive targets. Where it is missing, or has
-    no entry for a source, the source's number of rows to the power
-    ``exponent`` sets its weight within the sources that have no target; all
-    of those together keep their share of the rows. Null is a source of its own.
-    Equal rows are rows of their own. Nested maps can't be hashed and aren't
-    supported. Columns named ``epoch`` or ``position`` are replaced. An empty
-    table gives an empty mixture.
-    """
-    spark, columns = docs.sparkSession, [c for c in docs.columns if c not in ("epoch", "position")]
-    counts = {r[0]: r[1] for r in docs.groupBy(F.col(f"`{source_col}`").cast("string")).count().collect()}
+def _mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", turns: int = TURNS,
+           exponent: float = EXPONENT) -> DataFrame:
+    """``_all, epoch, position``: the rows of ``docs`` as structs, apart from any column added here."""
+    spark = docs.sparkSession
+    rows = docs.select(F.struct("*").alias("_all"), F.col(f"`{source_col}`").cast("string").alias("_source"))
+    counts = {r[0]: r[1] for r in rows.groupBy("_source").count().collect()}
     names, total = sorted(counts, key=lambda s: (s is not None, s)), sum(counts.values())
     free = [s for s in names if s not in (weights or {})]
     share, scale = sum(counts[s] for s in free) / max(total, 1), sum(counts[s] ** exponent for s in free)
@@ -101,19 +102,33 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
     plan = spark.createDataFrame(plan, "_known boolean, _name string, _rows bigint, _blocks bigint, _turns array<int>")
     if len(names) <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    placed = (_numbered(docs, source_col, ceil(total / BUCKET_ROWS) or 1).join(plan, ["_known", "_name"])
+    placed = (_numbered(rows, ceil(total / BUCKET_ROWS) or 1).join(plan, ["_known", "_name"])
               .withColumn("_block", F.explode(F.sequence("_n", F.col("_blocks") - 1, F.col("_rows")))))
     quota = F.size("_turns")
     turn = F.get("_turns", F.pmod("_block", quota).cast("int"))
-    return placed.select(
-        *[F.col(f"`{c}`") for c in columns], F.expr("_block div _rows").cast("int").alias("epoch"),
-        (F.expr("_block div size(_turns)") * round_turns + turn).cast("bigint").alias("position"))
+    position = F.expr("_block div size(_turns)") * round_turns + turn
+    return placed.select("_all", F.expr("_block div _rows").cast("int").alias("epoch"), position.cast("bigint").alias("position"))
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", turns: int = TURNS,
+                exponent: float = EXPONENT) -> DataFrame:
+    """``docs`` with ``epoch`` and ``position`` (both from 0), the place of each row in the mixture.
+
+    ``weights`` maps sources to positive targets. Where it is missing, or has
+    no entry for a source, the source's number of rows to the power
+    ``exponent`` sets its weight within the sources that have no target; all
+    of those together keep their share of the rows. Null is a source of its own.
+    Equal rows are rows of their own. Nested maps can't be hashed and aren't
+    supported. Columns named ``epoch`` or ``position`` are replaced. An empty
+    table gives an empty mixture.
+    """
+    kept = [F.col("_all").getField(c).alias(c) for c in docs.columns if c.lower() not in ("epoch", "position")]
+    return _mixed(docs, weights, source_col, turns, exponent).select(*kept, "epoch", "position")
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: the rows of ``docs``, repeated by epoch, written in the order of their positions."""
-    mixed = mix_sources(docs.select(F.struct("*").alias("_all"), F.col(options.pop("source_col", "source")).alias("_from")), source_col="_from", **options)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("_all.*")
+    return _mixed(docs, **options).repartitionByRange("position").sortWithinPartitions("position").select("_all.*")
 
 
 def mixture_order(spark: SparkSession, root: str) -> DataFrame:

@@ -77,16 +77,17 @@ def balanced_shards(docs: DataFrame, shards: int = 8, text_col: str = "text", or
     shards leave some shards empty. Columns named ``size``, ``shard`` or ``slot`` are replaced.
     """
     checkpoint_root(docs.sparkSession)
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("size", "shard", "slot")]
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("size", "shard", "slot")]
     group = F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], *[F.col(f"`{c}`").alias(f"_by{i}") for i, c in enumerate(order or [])],
+    # The kept columns travel as one, apart from those added here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_kept"), *[F.col(f"`{c}`").alias(f"_by{i}") for i, c in enumerate(order or [])],
                        text_bytes(text_col).alias("size"), (F.lit(0).cast("bigint") if order else group).alias("_group"))
     if order:
         by = [f"_by{i}" for i in range(len(order))]
     else:
         large = _large_groups(rows, shards)
         place = F.array_position(F.lit(large).cast("array<bigint>"), F.col("_group")) if large else F.lit(0)
-        rows = rows.withColumns({"_place": F.when(place == 0, len(large) + 1).otherwise(place), "_spread": F.xxhash64(*[F.col(f"`{c}`") for c in keep])})
+        rows = rows.withColumns({"_place": F.when(place == 0, len(large) + 1).otherwise(place), "_spread": F.xxhash64("_kept")})
         by = ["_place", "_group", "_spread"]
     placed = rows.repartitionByRange(*by).sortWithinPartitions(*by).drop(*[c for c in by if c != "_group"]).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     # monotonically_increasing_id has the partition in its upper bits and the row in the lower 33.
@@ -96,7 +97,7 @@ def balanced_shards(docs: DataFrame, shards: int = 8, text_col: str = "text", or
     starts = F.lit([0, *cuts]).cast("array<bigint>")
     shard = sum((F.when(F.col("_number") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
     return (placed.withColumn("_number", number).withColumn("shard", shard.cast("int"))
-            .select(*[F.col(f"`{c}`") for c in keep], "size", "shard", (F.col("_number") - F.get(starts, F.col("shard"))).alias("slot")))
+            .select(*[F.col("_kept").getField(c).alias(c) for c in keep], "size", "shard", (F.col("_number") - F.get(starts, F.col("shard"))).alias("slot")))
 
 
 def shards_of_files(docs: DataFrame, shards: int = 8, text_col: str = "text") -> DataFrame:
@@ -106,7 +107,7 @@ def shards_of_files(docs: DataFrame, shards: int = 8, text_col: str = "text") ->
     each file, and only files with a cut are looked at row by row. Columns named
     ``shard`` or ``slot`` are replaced.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
     found = docs.select(F.struct(*columns).alias("_all"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
                         text_bytes(text_col).alias("size"))
     names = sorted(r[0] for r in found.select("_file").distinct().collect())

@@ -163,11 +163,11 @@ def add_columns(df: DataFrame, text_col: str, schema: str, make: Callable[[], Ca
 
     ``make()`` runs once in each task and returns a function from a string
     array to the arrays of ``schema``. ``keep`` names the columns to carry
-    along (all by default); one that has the name of a new column gives way
-    to it.
+    along (all by default); one that has the name of a new column, in any case,
+    gives way to it.
     """
     added = _parse_datatype_string(schema)
-    kept = [f for f in df.schema.fields if (keep is None or f.name in keep) and f.name not in added.names]
+    kept = [f for f in df.schema.fields if (keep is None or f.name in keep) and f.name.lower() not in added.names]
     # Numbered names inside, since names with dots can't be passed to mapInArrow.
     names = [f"c{i}" for i in range(len(kept) + len(added))]
     out = StructType([StructField(n, f.dataType) for n, f in zip(names, kept + added.fields)])

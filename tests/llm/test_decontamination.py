@@ -51,10 +51,11 @@ def report(found):
 def test_passages_match_brute_force_in_one_pass_and_in_many(spark):
     docs, items = made_up_rows()
     expected = sorted((d, t or "", *brute_force(t, items)) for d, t in docs)
-    df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as passages", "1 as `odd.name`")
+    df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as Passages", "'x' as _passages_0", "1 as `odd.name`")
     table = spark.createDataFrame(items, "item_id string, text string")
     assert report(decontamination.find_passages(df, table)) == expected
     assert report(decontamination.find_passages(df, table, pass_bytes=60)) == expected
+    assert {r[0] for r in decontamination.find_passages(df, table).select("_passages_0").collect()} == {"x"}
 
 
 def test_clean_rows_stay_as_they_are(spark):

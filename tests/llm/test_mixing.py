@@ -38,6 +38,23 @@ def test_order_is_written_and_columns_stay(spark):
     assert {r.doc_id for r in got.collect()} == set(range(60))
 
 
+def test_rows_are_numbered_without_gaps_over_many_stretches(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(mixing, "STRETCH_BUCKETS", 3)
+    df = spark.range(500).selectExpr("id as doc_id", "if(id % 7 = 0, 'small', 'large') as source")
+    rows = mixing.mix_sources(df).collect()
+    assert sorted(r.position for r in rows) == list(range(len(rows)))
+    assert sorted(r.doc_id for r in rows if r.epoch == 0) == list(range(500))
+
+
+def test_columns_named_like_those_of_the_mixture(spark):
+    names = ["_all", "_source", "_row", "_start", "_n", "_rows", "_turns", "Epoch", "a.b"]
+    df = spark.createDataFrame([(i, None if i % 3 else "s", *names) for i in range(30)], ["doc_id", "source", *names])
+    rows = mixing.mix_sources(df)
+    assert rows.columns == [c for c in df.columns if c != "Epoch"] + ["epoch", "position"]
+    assert {tuple(r)[2:-2] for r in rows.collect()} == {tuple(n for n in names if n != "Epoch")}
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string")).count() == 0
 

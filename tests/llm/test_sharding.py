@@ -43,6 +43,15 @@ def test_shards_are_stretches_of_a_given_order(spark):
     check(rows, 5, 45)
 
 
+def test_columns_named_like_those_of_the_shards(spark):
+    names = ["_kept", "_group", "_by0", "_id", "_part", "_number", "Slot", "a.b"]
+    df = spark.createDataFrame([(i, f"text {i}", *names) for i in range(30)], ["doc_id", "text", *names])
+    for order in (None, ["doc_id"]):
+        rows = sharding.balanced_shards(df, 3, order=order)
+        assert rows.columns == [c for c in df.columns if c != "Slot"] + ["size", "shard", "slot"]
+        assert {tuple(r)[2:-3] for r in rows.collect()} == {tuple(n for n in names if n != "Slot")}
+
+
 def test_few_rows_and_none(spark):
     schema = "doc_id long, text string"
     assert sharding.balanced_shards(spark.createDataFrame([], schema)).count() == 0
