@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cellpress.llm.blocks import SENT, answer, answered, block_count, in_blocks, pack_keys, received, send, unpack_keys
 from cellpress.llm.components import connected
+from cellpress.llm.steps import written
 from cellpress.llm.words import LOWER, SPACED, as_texts, mix, slices, span_hashes, split, window_hashes
 from cellpress.workspace import run_root
 
@@ -257,15 +258,9 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked as texts of their own, and a component takes the least id among its
     rows, null if none has one.
     """
-    spark = docs.sparkSession
-    folder = run_root(spark, "near-duplicates")[0]
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    sets = written(shared_sets(docs, id_col, text_col, threshold, blocks or block_count(docs, text_col)), "sets")
-    points = written(_leaves(sets.where("shared is not null"), threshold, leaf_size), "points")
+    folder = run_root(docs.sparkSession, "near-duplicates")[0]
+    sets = written(shared_sets(docs, id_col, text_col, threshold, blocks or block_count(docs, text_col)), f"{folder}/sets")
+    points = written(_leaves(sets.where("shared is not null"), threshold, leaf_size), f"{folder}/points")
     labels = points.select("node", "component")
     # First one set of each component that isn't a shingle's main one is looked up where the main one is at home,
     # which joins most of what belongs together; then all sets that still are outside are looked up everywhere.
