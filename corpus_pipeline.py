@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpress.llm import decontamination, language, mixing, near_duplicates, sharding
+from cellpress.llm.steps import written
 from cellpress.workspace import run_root
 
 
@@ -54,6 +55,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over ``documents``: its columns with ``shard`` and ``slot``, the place in the shard."""
     folder, docs = run_root(spark, "corpus")[0], spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = written(stage(spark, docs, root), f"{folder}/{name}")
     return docs
