@@ -213,16 +213,17 @@ def _leaves(sets: DataFrame, threshold: int, leaf_size: int) -> DataFrame:
 
 def _look_up(points: DataFrame, lookups: DataFrame, threshold: int, leaf_size: int) -> DataFrame:
     """Links ``a, b`` between components, from looking up the sets ``node`` in the leaves ``leaf``."""
+    # A leaf that many sets are looked up in goes to as many tasks as they need. Lookups are dealt into these parts
+    # while they are ids alone, so that their sets never meet in one task.
+    parts = lookups.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / leaf_size).cast("bigint").alias("parts"))
+    lookups = lookups.join(parts, "leaf").select("leaf", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node")
+    in_parts = lambda rows: rows.join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     boxes = points.groupBy("leaf").agg(F.min("n").alias("least_n"), *[F.max(F.get("counts", F.lit(g))).alias(f"g{g}") for g in range(GROUPS)])
-    boxes = boxes.select("leaf", "least_n", F.array(*[f"g{g}" for g in range(GROUPS)]).alias("most"))
-    queries = lookups.join(points.select("node", "n", "counts", "component", "shared"), "node").join(boxes, "leaf")
+    boxes = in_parts(boxes.select("leaf", "least_n", F.array(*[f"g{g}" for g in range(GROUPS)]).alias("most")))
+    queries = lookups.join(points.select("node", "n", "counts", "component", "shared"), "node").join(boxes, ["leaf", "part"])
     bound = F.aggregate(F.zip_with("counts", "most", lambda a, b: F.least(a, b)), F.lit(0), lambda a, x: a + x)
-    queries = queries.where(bound * (100 + threshold) >= (F.col("n") + F.col("least_n")) * threshold)
-    queries = queries.select("leaf", F.pmod(F.xxhash64("node"), F.lit(1 << 20)).alias("part"), "node", "component", "n", "shared")
-    # A leaf that many sets are looked up in goes to as many tasks as they need.
-    parts = queries.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / leaf_size).cast("bigint").alias("parts"))
-    queries = queries.join(parts, "leaf").withColumn("part", F.col("part") % F.col("parts")).drop("parts")
-    held = points.select("leaf", "node", "component", "n", "shared").join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    queries = queries.where(bound * (100 + threshold) >= (F.col("n") + F.col("least_n")) * threshold).select("leaf", "part", "node", "component", "n", "shared")
+    held = in_parts(points.select("leaf", "node", "component", "n", "shared"))
 
     def join(key, held, queries):
         parent = tree_join(Points(held), Points(queries), threshold) if held.num_rows and queries.num_rows else {}
