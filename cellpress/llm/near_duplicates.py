@@ -273,8 +273,9 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             lookups = outside.select("rare", "node", "leaf").join(leaves, "rare").where("leaf <> _to").select("node", F.col("_to").alias("leaf"))
         else:
             lookups = outside.groupBy("component", "home").agg(F.min("node").alias("node")).select("node", F.col("home").alias("leaf"))
-        links = _look_up(points.drop("component").join(labels, "node"), lookups.distinct(), threshold, leaf_size)
-        labels = _relabelled(labels, links).checkpoint()
+        step = "everywhere" if everywhere else "home"
+        links = written(_look_up(points.drop("component").join(labels, "node"), lookups.distinct(), threshold, leaf_size), f"{folder}/links-{step}")
+        labels = written(_relabelled(labels, links), f"{folder}/labels-{step}")
     # Rows without a set or a component get keys of their own, so that they don't meet in one task.
     own = F.xxhash64("doc_id", "text_hash")
     placed = (sets.select("doc_id", "text_hash", "n", F.coalesce("node", own).alias("node")).join(labels, "node", "left")
