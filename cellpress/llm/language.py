@@ -43,10 +43,10 @@ class Profiler:
         letters = np.random.default_rng(1009).integers(0, 2, (_SYMBOLS, dimensions), dtype=np.int8) * 2 - 1
         self.places = [np.roll(letters, 2 - place, axis=1) for place in range(3)]
         self.rank = np.zeros(_SYMBOLS**3, dtype=np.int32)
-        points = [chr(i) for i in range(0x110000)]
-        lowered = np.array([ord(x) if len(x := c.lower()) == 1 else ord(c) for c in points])
-        alphabetic = np.fromiter((c.isalpha() for c in points), bool, len(points))
-        self.symbol = np.where(alphabetic, np.where((lowered > 96) & (lowered < 123), lowered - 96, 27 + lowered % (_SYMBOLS - 27)), 0)
+        points = range(0x110000)
+        lowered = np.fromiter((ord(x) if len(x := chr(i).lower()) == 1 else i for i in points), np.int32, len(points))
+        alphabetic = np.fromiter((chr(i).isalpha() for i in points), bool, len(points))
+        self.symbol = np.where(alphabetic, np.where((lowered > 96) & (lowered < 123), lowered - 96, 27 + lowered % (_SYMBOLS - 27)), 0).astype(np.int32)
 
     def vectors(self, texts: list[str | None]) -> np.ndarray:
         """One row for each text; a text without letters has zeros."""
@@ -55,7 +55,7 @@ class Profiler:
             part = texts[at:at + _TEXTS]
             # Two blanks between texts keep trigrams from reaching over.
             points = np.frombuffer("".join(f" {t or ''} " for t in part).encode("utf-32-le", "replace"), dtype=np.uint32)
-            text = np.repeat(np.arange(len(part)), [len(t or "") + 2 for t in part])
+            text = np.repeat(np.arange(len(part), dtype=np.int32), [len(t or "") + 2 for t in part])
             symbols = self.symbol[points]
             kept = np.ones(len(symbols), dtype=bool)
             kept[1:] = (symbols[1:] != 0) | (symbols[:-1] != 0) | (text[1:] != text[:-1])
@@ -91,7 +91,8 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
     """
     def bundle(batches):
         profiler, sums = profiler_of(dimensions), {}
-        for batch in batches:
+        # A batch has thousands of texts; the vectors of all at once would take hundreds of megabytes.
+        for batch in (b.slice(at, _TEXTS) for b in batches for at in range(0, b.num_rows, _TEXTS)):
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
             vectors = np.rint(profiler.vectors(batch.column(0).to_pylist()) * _UNIT).astype(np.int64)
             for lang in set(langs):
