@@ -1,13 +1,15 @@
 """Interleave sources so that every stretch of the mixture keeps to target weights.
 
-A source with weight w gives one row (a block) in every 1/w turns: its j-th
-block is released at turn floor((j-1)/w) and due by turn ceil(j/w). At each turn
-the released block with the earliest deadline is next. So at any turn the
-number of blocks that a source has given differs from its due by less than one.
+The two lightest sources are joined to one stream, then the two lightest of what
+is left, until one stream holds all. Where a stream forks, its first part has had
+its share of the turns so far, rounded, and the other part has had the rest. So a fork is
+off by half a row at most, and a source inherits what the streams above it are
+off by only in proportion to its weight in them. With every two forks upwards a
+stream's weight at least doubles, so these errors add up to less than two rows at
+any position, however long the mixture is and however many sources it has.
 
-Weights are fractions of a round of turns, and the order repeats after each
-round. It is worked out once, from the weights alone; each row then computes
-its own turns from its number within its source.
+Each row computes its own turns from its number within its source, in whole
+numbers, so that every turn is taken exactly once.
 
 No row is left out. The mixture ends when every source has been used up once;
 by then sources with a higher weight than their size have begun again, so
@@ -22,8 +24,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Turns in a round: weights are kept to this fraction. More sources than a tenth of it make the round longer.
-TURNS = 1000
+#: All weights together, in whole numbers. A source's weight is off by less than a row in 10**18.
+WHOLE = 1 << 60
 
 #: Without targets, a source weighs its number of rows to this power: less than 1 lifts small sources.
 EXPONENT = 0.8
@@ -34,31 +36,46 @@ BUCKET_ROWS = 1000
 #: Buckets of a source that are added up together.
 STRETCH_BUCKETS = 10_000
 
-#: Up to so many sources, their turns are broadcast: one row each, and one number for each turn of a round.
+#: Up to so many sources, their forks are broadcast: one row each.
 BROADCAST_SOURCES = 10_000
 
 
-def turns_of_sources(weights: list[float], turns: int = TURNS) -> list[list[int]]:
-    """For each weight, its turns in a round, by earliest deadline first among released blocks.
+def forks_of_sources(weights: list[float]) -> list[list[tuple[int, int, int]]]:
+    """For each weight, the forks from its source up to the whole mixture.
 
-    Every source gets at least one turn; the rest are shared out by largest remainder.
+    A fork has the weight of the stream, that of the part which leads to the source, and 1 if this is the first part, else 0.
     """
-    turns = max(turns, 10 * len(weights))
-    shares = [w / sum(weights) * (turns - len(weights)) for w in weights]
-    quotas = [int(s) + 1 for s in shares]
-    for i in sorted(range(len(shares)), key=lambda i: int(shares[i]) - shares[i])[:turns - sum(quotas)]:
-        quotas[i] += 1
-    given: list[list[int]] = [[] for _ in weights]
-    waiting, ready = [(0, i) for i in range(len(weights))], []
-    for turn in range(turns):
-        while waiting and waiting[0][0] <= turn:
-            _, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(given[i]) + 1) * turns // quotas[i]), i))
-        _, i = heapq.heappop(ready)
-        given[i].append(turn)
-        if len(given[i]) < quotas[i]:
-            heapq.heappush(waiting, (len(given[i]) * turns // quotas[i], i))
-    return given
+    if not all(w > 0 for w in weights):
+        raise ValueError("weights must be positive")
+    total = sum(weights)
+    streams = [(max(1, round(w / total * WHOLE)), i) for i, w in enumerate(weights)]
+    above: dict[int, tuple[int, tuple[int, int, int]]] = {}
+    heapq.heapify(streams)
+    for new in range(len(weights), 2 * len(weights) - 1):
+        (a, first), (b, second) = heapq.heappop(streams), heapq.heappop(streams)
+        above[first], above[second] = (new, (a + b, a, 1)), (new, (a + b, b, 0))
+        heapq.heappush(streams, (a + b, new))
+    paths = []
+    for at in range(len(weights)):
+        paths.append([])
+        while at in above:
+            at, fork = above[at]
+            paths[-1].append(fork)
+    return paths
+
+
+def turn_of(block: int, forks: list[tuple[int, int, int]]) -> int:
+    """The turn, from 0, at which a source gives its row number ``block``, from 0."""
+    for stream, part, first in forks:
+        block = ((2 * block + 1) * stream - first) // (2 * part)
+    return block
+
+
+def blocks_before(turn: int, forks: list[tuple[int, int, int]]) -> int:
+    """How many rows a source has given before a turn."""
+    for stream, part, first in reversed(forks):
+        turn = (2 * turn * part + stream - 1 + first) // (2 * stream)
+    return turn
 
 
 def _numbered(rows: DataFrame, buckets: int) -> DataFrame:
@@ -82,7 +99,7 @@ def _numbered(rows: DataFrame, buckets: int) -> DataFrame:
     return within.join(starts, key).withColumn("_n", F.col("_start") + F.col("_at") - 1)
 
 
-def _mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", turns: int = TURNS,
+def _mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
            exponent: float = EXPONENT) -> DataFrame:
     """``_all, epoch, position``: the rows of ``docs`` as structs, apart from any column added here."""
     spark = docs.sparkSession
@@ -93,24 +110,22 @@ def _mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col:
     share, scale = sum(counts[s] for s in free) / max(total, 1), sum(counts[s] ** exponent for s in free)
     targets = sum(w for s, w in (weights or {}).items() if s in counts)
     weigh = lambda s: share * counts[s] ** exponent / scale if s in free else (1 - share) * weights[s] / targets
-    order = turns_of_sources([weigh(s) for s in names], turns) if names else []
-    round_turns = sum(map(len, order))
+    forks = forks_of_sources([weigh(s) for s in names])
     # The turn after the one at which the last source has been used up.
-    end = max(((counts[s] - 1) // len(t) * round_turns + t[(counts[s] - 1) % len(t)] + 1 for s, t in zip(names, order)), default=0)
-    plan = [(s is not None, s or "", counts[s], end // round_turns * len(t) + sum(x < end % round_turns for x in t), t)
-            for s, t in zip(names, order)]
-    plan = spark.createDataFrame(plan, "_known boolean, _name string, _rows bigint, _blocks bigint, _turns array<int>")
+    end = max((turn_of(counts[s] - 1, f) + 1 for s, f in zip(names, forks)), default=0)
+    plan = [(s is not None, s or "", counts[s], blocks_before(end, f), f) for s, f in zip(names, forks)]
+    plan = spark.createDataFrame(plan, "_known boolean, _name string, _rows bigint, _blocks bigint, _forks array<struct<stream:bigint,part:bigint,first:bigint>>")
     if len(names) <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     placed = (_numbered(rows, ceil(total / BUCKET_ROWS) or 1).join(plan, ["_known", "_name"])
               .withColumn("_block", F.explode(F.sequence("_n", F.col("_blocks") - 1, F.col("_rows")))))
-    quota = F.size("_turns")
-    turn = F.get("_turns", F.pmod("_block", quota).cast("int"))
-    position = F.expr("_block div size(_turns)") * round_turns + turn
-    return placed.select("_all", F.expr("_block div _rows").cast("int").alias("epoch"), position.cast("bigint").alias("position"))
+    # As in turn_of(); the products need more than 64 bits.
+    position = F.expr("""aggregate(_forks, _block, (block, fork) ->
+        (cast(2 * block + 1 as decimal(19, 0)) * cast(fork.stream as decimal(19, 0)) - fork.first) div cast(2 * fork.part as decimal(19, 0)))""")
+    return placed.select("_all", F.expr("_block div _rows").cast("int").alias("epoch"), position.alias("position"))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", turns: int = TURNS,
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
                 exponent: float = EXPONENT) -> DataFrame:
     """``docs`` with ``epoch`` and ``position`` (both from 0), the place of each row in the mixture.
 
@@ -123,7 +138,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
     table gives an empty mixture.
     """
     kept = [F.col("_all").getField(c).alias(c) for c in docs.columns if c.lower() not in ("epoch", "position")]
-    return _mixed(docs, weights, source_col, turns, exponent).select(*kept, "epoch", "position")
+    return _mixed(docs, weights, source_col, exponent).select(*kept, "epoch", "position")
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

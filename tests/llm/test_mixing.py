@@ -1,4 +1,4 @@
-"""The mixture keeps every row and stays within one block of each source's due."""
+"""The mixture keeps every row and stays within two rows of each source's due."""
 
 from __future__ import annotations
 
@@ -9,24 +9,45 @@ import pytest
 from cellpress.llm import mixing
 
 
-@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [1] * 7, [0.9, 0.05, 0.03, 0.02], list(range(1, 30))])
-def test_every_prefix_of_a_round_is_within_one_block_of_the_target(weights):
-    given = mixing.turns_of_sources(weights, 500)
-    turns = sum(map(len, given))
+@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [1] * 7, [0.9, 0.05, 0.03, 0.02], list(range(1, 30)), [0.5] + [0.5 / 99] * 99, [7000**0.8] + [700**0.8] * 19])
+def test_every_prefix_is_within_two_rows_of_the_given_weights(weights):
+    forks, turns = mixing.forks_of_sources(weights), 20_000
+    given = [[mixing.turn_of(j, f) for j in range(mixing.blocks_before(turns, f))] for f in forks]
     assert sorted(t for g in given for t in g) == list(range(turns))
-    for g in given:
-        for t in range(turns + 1):
-            assert abs(sum(x < t for x in g) - t * len(g) / turns) < 1
+    for w, g in zip(weights, given):
+        due = w / sum(weights)
+        assert all(j - 2 < t * due and (t + 1) * due < j + 3 for j, t in enumerate(g))
+        assert turns * due < len(g) + 2
+
+
+def test_deviation_does_not_grow_with_the_mixture():
+    weights = [7000**0.8] + [700**0.8] * 19
+    for turn in (10**6, 10**9 + 7, 10**12 + 1):
+        given = [mixing.blocks_before(turn, f) for f in mixing.forks_of_sources(weights)]
+        assert sum(given) == turn
+        assert all(abs(g - turn * w / sum(weights)) < 2 for g, w in zip(given, weights))
+
+
+def test_a_tiny_source_comes_no_more_often_than_its_weight_asks(spark):
+    df = spark.range(20_001).selectExpr("id as doc_id", "if(id = 0, 'tiny', 'large') as source")
+    rows = mixing.mix_sources(df, {"tiny": 1.0, "large": 9999.0}).collect()
+    assert sorted(r.position for r in rows) == list(range(len(rows)))
+    assert sum(r.source == "tiny" for r in rows) <= 4
+
+
+def test_weights_have_to_be_positive():
+    with pytest.raises(ValueError):
+        mixing.forks_of_sources([1.0, 0.0])
 
 
 def test_mixture_has_all_rows_and_meets_the_targets(spark):
     rows = [(i, "a" if i % 10 else None, 7) for i in range(900)] + [(i, "b.c", 7) for i in range(150)] + [(5, "b.c", 7)] * 2
     df = spark.createDataFrame(rows, "doc_id long, source string, epoch int")
-    mixed = mixing.mix_sources(df, {"a": 1.0, "b.c": 1.0}, turns=100).collect()
+    mixed = mixing.mix_sources(df, {"a": 1.0, "b.c": 1.0}).collect()
     assert sorted(r.position for r in mixed) == list(range(len(mixed)))
     assert Counter((r.doc_id, r.source) for r in mixed if r.epoch == 0) == Counter(r[:2] for r in rows)
     share = Counter(r.source for r in mixed)
-    assert abs(share["a"] - share["b.c"]) <= 2 + 0.02 * len(mixed)
+    assert abs(share["a"] - share["b.c"]) <= 2
     for r in mixed:
         assert r.epoch == 0 or (r.source, r.epoch) != ("a", 1) or r.position > 800
 
@@ -48,7 +69,7 @@ def test_rows_are_numbered_without_gaps_over_many_stretches(spark, monkeypatch):
 
 
 def test_columns_named_like_those_of_the_mixture(spark):
-    names = ["_all", "_source", "_row", "_start", "_n", "_rows", "_turns", "Epoch", "a.b"]
+    names = ["_all", "_source", "_row", "_start", "_n", "_rows", "_forks", "Epoch", "a.b"]
     df = spark.createDataFrame([(i, None if i % 3 else "s", *names) for i in range(30)], ["doc_id", "source", *names])
     rows = mixing.mix_sources(df)
     assert rows.columns == [c for c in df.columns if c != "Epoch"] + ["epoch", "position"]
