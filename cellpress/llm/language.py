@@ -23,12 +23,15 @@ DIMENSIONS = 1024
 #: What a text without letters is said to be.
 UNDETERMINED = "und"
 
-#: A text without a larger cosine resembles no language that was learned. Short texts have small ones.
-LEAST_SCORE = 0.0
+#: A text is in a learned language if it scores at least half of what all but this share of the labelled texts of its variety do.
+OUTLIERS = 0.01
 
 #: Symbols: 0 for anything between words, 1 to 26 for a to z; other letters share the rest by code point.
 _SYMBOLS = 128
 
+#: Powers of two up to the number of possible trigrams.
+_VARIETIES = 22
+
 #: Texts whose trigram counts are held at once, and trigrams whose vectors are.
 _TEXTS, _TRIGRAMS = 128, 4096
 
@@ -50,6 +53,14 @@ class Profiler:
 
     def vectors(self, texts: list[str | None]) -> np.ndarray:
         """One row for each text; a text without letters has zeros."""
+        return self.profiles(texts)[0]
+
+    def profiles(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors, and the variety of each text: about how many different trigrams it has, as a power of two.
+
+        A long text that repeats a few words has as little variety as a short one, and scores like one.
+        """
+        total = np.zeros(len(texts))
         out = np.zeros((len(texts), self.places[0].shape[1]), dtype=np.float32)
         for at in range(0, len(texts), _TEXTS):
             part = texts[at:at + _TEXTS]
@@ -63,6 +74,7 @@ class Profiler:
             codes = (symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:]
             inside = (text[:-2] == text[2:]) & (symbols[1:-1] + symbols[2:] > 0)
             codes, text = codes[inside], text[:-2][inside]
+            total[at:at + len(part)] = np.bincount(text, minlength=len(part))
             seen = np.zeros(_SYMBOLS**3, dtype=bool)
             seen[codes] = True
             trigrams = np.flatnonzero(seen)
@@ -75,7 +87,9 @@ class Profiler:
                 bound = self.places[0][block // _SYMBOLS**2] * self.places[1][block // _SYMBOLS % _SYMBOLS] * self.places[2][block % _SYMBOLS]
                 out[at:at + len(part)] += counts.reshape(len(part), -1).astype(np.float32) @ bound.astype(np.float32)
         lengths = np.linalg.norm(out, axis=1, keepdims=True)
-        return np.divide(out, lengths, out=out, where=lengths > 0)
+        # The vectors of different trigrams are nearly orthogonal, so that the squares of their counts add up.
+        different = total**2 * out.shape[1] / np.maximum(lengths[:, 0].astype(np.float64)**2, 1)
+        return np.divide(out, lengths, out=out, where=lengths > 0), np.log2(np.maximum(different, 1)).astype(np.int32)
 
 
 @cache
@@ -108,31 +122,40 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
     return {lang: v / np.linalg.norm(v) for lang, v in vectors.items() if v.any()}
 
 
-def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the cosine with that language's prototype (0 to 1).
-
-    Null and empty texts and texts without letters are ``und`` with score 0.
-    Of equal cosines the first language in alphabetical order wins. Columns
-    named ``lang_pred`` or ``score`` are replaced.
-    """
+def _scorer(prototypes: dict[str, np.ndarray]):
+    """Makes a function from texts to their languages, scores and varieties."""
     names = sorted(prototypes)
     matrix = np.array([prototypes[n] for n in names], dtype=np.float32)
 
     def make():
         profiler = profiler_of(matrix.shape[1]) if names else None
 
-        def score(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        def score(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
             if not names:
-                return pa.array([UNDETERMINED] * len(texts)), pa.array([0.0] * len(texts))
-            vectors = profiler.vectors(texts.to_pylist())
+                return pa.array([UNDETERMINED] * len(texts)), pa.array([0.0] * len(texts)), pa.array([0] * len(texts), pa.int32())
+            vectors, variety = profiler.profiles(texts.to_pylist())
             cosines = vectors @ matrix.T
             best = cosines.argmax(axis=1)
             known = vectors.any(axis=1)
             langs = [names[b] if k else UNDETERMINED for b, k in zip(best, known)]
-            return pa.array(langs, pa.string()), pa.array(np.clip(np.where(known, cosines.max(axis=1), 0), 0, 1).astype(np.float64))
+            return pa.array(langs, pa.string()), pa.array(np.clip(np.where(known, cosines.max(axis=1), 0), 0, 1).astype(np.float64)), pa.array(variety)
 
         return score
 
+    return make
+
+
+def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the cosine with that language's prototype (0 to 1).
+
+    Null and empty texts and texts without letters are ``und`` with score 0.
+    Of equal cosines the first language in alphabetical order wins. Columns
+    named ``lang_pred`` or ``score`` are replaced.
+    """
+    def make():
+        score = _scorer(prototypes)()
+        return lambda texts: score(texts)[:2]
+
     return add_columns(docs, text_col, "lang_pred string, score double", make, keep)
 
 
@@ -141,11 +164,34 @@ def held_out(folds: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 1, F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the languages that its ``lang`` column teaches."""
+def _with_variety(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str]) -> DataFrame:
+    named = add_columns(docs, "text", "lang_pred string, score double, variety int", _scorer(prototypes), keep)
+    return named.where(F.col("lang_pred") != UNDETERMINED)
+
+
+def least_scores(labelled: DataFrame, prototypes: dict[str, np.ndarray]) -> list[float]:
+    """For each variety from 0, the score that a text in one of the languages has at least.
+
+    A variety that no labelled text has takes the score of the next smaller one.
+    """
+    known = _with_variety(labelled.where("text is not null and lang is not null").select("text"), prototypes, [])
+    found = dict(known.groupBy("variety").agg(F.percentile_approx("score", OUTLIERS) / 2).collect())
+    least = [0.0]
+    for variety in range(_VARIETIES):
+        least.append(found.get(variety, least[-1]))
+    return least[1:]
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages that its ``lang`` column teaches.
+
+    Short texts and texts of few words resemble their language less than others, so
+    a text is measured against the labelled texts of its own variety.
+    """
     prototypes = learn_prototypes(docs)
-    named = identify(docs.select(F.struct("*").alias("_all"), "text"), prototypes, keep=["_all"])
-    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > least_score)).select("_all.*")
+    least = F.array(*map(F.lit, least_scores(docs, prototypes)))
+    named = _with_variety(docs.select(F.struct("*").alias("_all"), "text"), prototypes, ["_all"])
+    return named.where((F.col("score") > 0) & (F.col("score") >= F.get(least, F.col("variety")))).select("_all.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,22 @@ def test_odd_texts(spark):
     assert kept.columns == df.columns and [r.lang for r in kept.collect()][:2] == ["en", "de"]
 
 
+def test_languages_that_no_label_teaches_go_and_short_texts_stay(spark, tables_root):
+    docs = spark.read.parquet(f"{tables_root.replace('sf0.001', 'sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: unlabelled texts in Russian, Greek and Finnish, and keys hit at random.
+    unknown = ["Сегодня утром мы пошли на рынок и купили свежий хлеб, молоко и яблоки, а потом долго гуляли у реки. ",
+               "Σήμερα το πρωί πήγαμε στην αγορά και αγοράσαμε φρέσκο ψωμί, γάλα και μήλα, και μετά περπατήσαμε. ",
+               "Tänä aamuna menimme torille ja ostimme tuoretta leipää, maitoa ja omenoita, ja sitten kävelimme pitkään. ",
+               "asdf jklq werz xcvu iophj klfd savb nmty uigh jkws xcrf vbpl okmi jnuh bygv tfcr dxes zwaq "]
+    short = ["the cat and the hat", "der Hund und die Katze", "les chats et les chiens", "para que las casas"]
+    odd = spark.createDataFrame([(-1 - i, t * n, None) for i, (t, n) in enumerate([(t, n) for t in unknown for n in (1, 5)])]
+                                + [(-101 - i, t, None) for i, t in enumerate(short)], docs.schema)
+    kept = {r.doc_id for r in language.keep_known_languages(docs.union(odd)).select("doc_id").collect()}
+    assert {i for i in kept if i < 0} == {-101, -102, -103, -104}
+    labelled = docs.where("text rlike '[a-zA-Z]'").count()
+    assert sum(i >= 0 for i in kept) >= 0.998 * labelled
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "text string, lang string")
     assert language.learn_prototypes(none) == {}
