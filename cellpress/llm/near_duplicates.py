@@ -250,15 +250,8 @@ def _holders(points: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame
     return held, main
 
 
-def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD, blocks: int | None = None,
-                    leaf_size: int = LEAF) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id`` of every row.
-
-    ``component_id`` is the least id that links lead to, the row's own included.
-    Null and empty texts have no shingles and link with nothing. Rows with equal ids are
-    linked as texts of their own, and a component takes the least id among its
-    rows, null if none has one.
-    """
+def _placed(docs: DataFrame, id_col: str, text_col: str, threshold: int, blocks: int | None, leaf_size: int) -> DataFrame:
+    """``doc_id, text_hash, n, component`` of every row; ``component`` is null for a text that links with nothing."""
     folder = run_root(docs.sparkSession, "near-duplicates")[0]
     sets = written(shared_sets(docs, id_col, text_col, threshold, blocks or block_count(docs, text_col)), f"{folder}/sets")
     points = written(_leaves(sets.where("shared is not null"), threshold, leaf_size), f"{folder}/points")
@@ -276,10 +269,23 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         step = "everywhere" if everywhere else "home"
         links = written(_look_up(points.drop("component").join(labels, "node"), lookups.distinct(), threshold, leaf_size), f"{folder}/links-{step}")
         labels = written(_relabelled(labels, links), f"{folder}/labels-{step}")
-    # Rows without a set or a component get keys of their own, so that they don't meet in one task.
+    # Rows without a set get keys of their own, so that they don't meet in one task.
+    return (sets.select("doc_id", "text_hash", "n", F.coalesce("node", F.xxhash64("doc_id", "text_hash")).alias("node")).join(labels, "node", "left")
+            .select("doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.col("component")).alias("component")))
+
+
+def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD, blocks: int | None = None,
+                    leaf_size: int = LEAF) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id`` of every row.
+
+    ``component_id`` is the least id that links lead to, the row's own included.
+    Null and empty texts have no shingles and link with nothing. Rows with equal ids are
+    linked as texts of their own, and a component takes the least id among its
+    rows, null if none has one.
+    """
+    placed = _placed(docs, id_col, text_col, threshold, blocks, leaf_size)
+    # Rows without a component get keys of their own too.
     own = F.xxhash64("doc_id", "text_hash")
-    placed = (sets.select("doc_id", "text_hash", "n", F.coalesce("node", own).alias("node")).join(labels, "node", "left")
-              .withColumn("component", F.when(F.col("n") > 0, F.col("component"))))
     placed = placed.withColumns({"_alone": F.when(F.col("component").isNull(), own).otherwise(0), "_key": F.coalesce("component", F.lit(0))})
     least = placed.where("component is not null").groupBy("_key", F.lit(0).cast("bigint").alias("_alone")).agg(F.min("doc_id").alias("_least"))
     return placed.join(least, ["_key", "_alone"], "left").select(
@@ -287,13 +293,22 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each component: that with the least id. Rows without an id stay."""
-    found = find_components(docs, id_col, text_col).where("doc_id = component_id").select("doc_id", "text_hash").distinct()
+    """``docs`` with one row of each component: that with the least id, or one without an id if none has any.
+
+    Of rows with equal ids and texts one stays. Texts without words link with nothing, so
+    all of them that have no id stay.
+    """
+    placed = _placed(docs, id_col, text_col, THRESHOLD, None, LEAF)
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("least")
+    linked = placed.where("component is not null").groupBy("component").agg(least).select("least.doc_id", "least.text_hash", F.lit(True).alias("_linked"))
+    alone = placed.where("component is null").select("doc_id", "text_hash", F.lit(False).alias("_linked")).distinct()
+    found = linked.union(alone).toDF("_id", "_hash", "_linked")
     rows = docs.select(F.struct("*").alias("_all"), F.col(f"`{id_col}`").cast("bigint").alias("doc_id"),
                        F.xxhash64(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))).alias("text_hash"))
-    known = rows.where("doc_id is not null").join(found, ["doc_id", "text_hash"])
-    first = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.xxhash64("_all")))
-    return known.withColumn("_first", first).where("_first = 1").select("_all.*").unionByName(rows.where("doc_id is null").select("_all.*"))
+    kept = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    own = F.when(F.col("doc_id").isNull() & ~F.col("_linked"), F.monotonically_increasing_id())
+    first = F.row_number().over(Window.partitionBy("doc_id", "text_hash", "_own").orderBy(F.xxhash64("_all")))
+    return kept.withColumn("_own", own).withColumn("_first", first).where("_first = 1").select("_all.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

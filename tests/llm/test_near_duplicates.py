@@ -56,7 +56,15 @@ def test_one_of_each_component_stays(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as text_hash")
     kept = near_duplicates.keep_one_of_each(df)
     assert kept.columns == df.columns
-    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 3, 8, 8, 9, 10]
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [3, 8, 8, 9, 10]
+
+
+def test_one_row_stays_whatever_ids_the_near_copies_have(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    docs = [(None, text("a")), (None, text("a")), (None, text("a") + " end"), (4, text("b")), (4, text("b") + " end"), (6, text("b")),
+            (None, text("c")), (None, None), (None, None), (None, "")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:1]) for r in kept) == [(0, ""), (0, ""), (0, ""), (0, "a"), (0, "c"), (4, "b")]
 
 
 def test_no_documents(spark):
