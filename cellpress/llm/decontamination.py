@@ -118,13 +118,13 @@ def find_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
 
     A word is a run of ASCII letters, digits and non-ASCII characters, in
     lower case. A passage has its first word's position from 0, its number of
-    words and the item. Null and empty texts have no words and no passages;
+    words and the item, null for one without an id. Null and empty texts have no words and no passages;
     items without words match nothing; repeated rows are searched alike.
     Existing columns named ``n_words`` or ``passages`` are replaced.
     """
     spark = docs.sparkSession
     items = items.select(F.col(f"`{item_id_col}`").cast("string").alias("item_id"),
-                         F.col(f"`{item_text_col}`").cast("string").alias("text")).where("text is not null and item_id is not null")
+                         F.col(f"`{item_text_col}`").cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // pass_bytes) or 1
     carried = [c for c in docs.columns if c.lower() not in ("n_words", "passages")] if keep is None else keep
@@ -183,10 +183,10 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: its words, those inside benchmark passages, and the items they come from."""
+    """Per document: its words, those inside benchmark passages, and the items with an id that they come from."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     found = find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"), keep=["doc_id"])
-    items = F.array_sort(F.array_distinct("passages.item_id"))
+    items = F.array_sort(F.array_distinct(F.array_compact("passages.item_id")))
     return found.select(
         "doc_id", "n_words", hit_words().alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("passages") > 0).alias("contaminated"))

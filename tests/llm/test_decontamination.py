@@ -83,3 +83,14 @@ def test_report_over_the_smallest_tables(spark, tables_root):
         n, hit, found = brute_force(texts[r.doc_id], items)
         assert (r.n_words, r.n_hit, r.n_items) == (n, hit, len(found))
         assert r.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
+
+
+def test_items_without_an_id_are_searched_too(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, f"so {passage} so"), (2, "nothing of the kind")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), ("i1", "of the kind")], "item_id string, text string")
+    assert decontamination.remove_contaminated(docs, items).count() == 0
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = {r.doc_id: r for r in decontamination.contamination_report(spark, str(tmp_path)).collect()}
+    assert [(rows[i].n_hit, rows[i].n_items, rows[i].contaminated) for i in (1, 2)] == [(11, 0, True), (3, 1, True)]
