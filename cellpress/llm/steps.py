@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folders that this process has written and not yet deleted.
+_OWN: set[str] = set()
+
 
 def written(df: DataFrame, path: str) -> DataFrame:
-    """``df``, written to ``path`` as Parquet and read again.
+    """``df``, written to the new folder ``path`` as Parquet and read again.
 
     Its shuffle files go as soon as it is written. Otherwise those of all steps would
     stay on disk until Spark's driver happens to collect its garbage. So ``df``
@@ -21,4 +24,15 @@ def written(df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEAN_UP, before)
+    _OWN.add(path)
     return spark.read.parquet(path)
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Delete steps that nothing reads any more. Only folders that ``written`` made in this process can go."""
+    for path in paths:
+        if path not in _OWN:
+            raise ValueError(f"{path} was not written here")
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _OWN.discard(path)
