@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from cellpress.llm import decontamination
 
@@ -33,10 +36,10 @@ def made_up_rows():
     rng = random.Random(5)
     vocabulary = ["Ab", "b", "c9", "dé", "e", "f"]
     text = lambda n: " ".join(rng.choices(vocabulary, k=n))
-    items = [("i10", text(24)), ("i2", text(12)), ("i3", "one short item"), ("i4", ""), ("i5", None), ("i6", "..."), ("i7", "Zz")]
-    docs = [(0, None), (1, ""), (2, "?!"), (3, "A one, SHORT item! zz"), (4, "one short"), (5, text(4000)), (5, "zz")]
+    items = [("i0", "b " * 30), ("i1", "b " * 12 + text(5)), ("i10", text(24)), ("i2", text(12)), ("i3", "one short item"), ("i4", ""), ("i5", None), ("i6", "..."), ("i7", "Zz")]
+    docs = [(0, None), (1, ""), (2, "?!"), (3, "A one, SHORT item! zz"), (4, "one short"), (5, text(4000)), (5, "zz"), (6, "b " * 50), (7, "e" + " b" * 11)]
     for i in range(40):
-        source = items[i % 2][1].split()
+        source = items[2 + i % 2][1].split()
         at = rng.randrange(len(source) - 8)
         quoted = source[at:at + rng.randrange(8, 14)]
         docs.append((10 + i, f"{text(rng.randrange(12))}; {'-'.join(quoted).upper()} {text(rng.randrange(9))}"))
@@ -44,8 +47,8 @@ def made_up_rows():
 
 
 def report(found):
-    rows = found.select("doc_id", "text", "n_words", decontamination.hit_words().alias("hit"), "passages").collect()
-    return sorted((r.doc_id, r.text or "", r.n_words, r.hit, sorted({p.item_id for p in r.passages})) for r in rows)
+    rows = found.select("doc_id", "text", "n_words", decontamination.hit_words().alias("hit"), "items").collect()
+    return sorted((r.doc_id, r.text or "", r.n_words, r.hit, sorted(r.items)) for r in rows)
 
 
 def test_passages_match_brute_force_in_one_pass_and_in_many(spark):
@@ -94,3 +97,16 @@ def test_items_without_an_id_are_searched_too(spark, tmp_path):
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = {r.doc_id: r for r in decontamination.contamination_report(spark, str(tmp_path)).collect()}
     assert [(rows[i].n_hit, rows[i].n_items, rows[i].contaminated) for i in (1, 2)] == [(11, 0, True), (3, 1, True)]
+
+
+def test_repeated_words_take_memory_in_proportion_to_the_text():
+    # One item and one text of a single word each, over and over.
+    tracemalloc.start()
+    tables = decontamination.pattern_tables(pa.array(["0 " * 100_000, "0 " * 20]), 10)
+    words, hashes = decontamination._hashed_words(pa.array(["0 " * 1_000_000]))
+    first, lists = tables[0].search(words, hashes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(tables[0].starts) == 1 and tables[0].item_lists[0].tolist() == [0, 1]
+    assert len(first) == 999_991 and set(lists.tolist()) == {0}
+    assert peak < 500 << 20
