@@ -12,7 +12,7 @@ Jaccard similarity is 0.8 or more.
    a leaf, boxes of points and then points are bounded, and pairs that might
    link are verified with their sets, unless they are connected already.
 4. Texts in different leaves can link only if they share one of their rarest
-   shingles. Texts outside the component that most holders of such a shingle belong
+   shingles, and have few enough rarer ones besides. Texts outside the component that most holders of such a shingle belong
    to are looked up in the leaves of the others, again after bounding each leaf's box.
 
 A component is known by a chain of links, not by all of them, so that a large group
@@ -25,12 +25,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellpress.llm.blocks import SENT, answer, answered, block_count, in_blocks, pack_keys, received, send, unpack_keys
 from cellpress.llm.components import connected
-from cellpress.llm.steps import written
+from cellpress.llm.hot_keys import look_up
+from cellpress.llm.steps import discard, written
 from cellpress.llm.words import LOWER, SPACED, as_texts, mix, slices, span_hashes, split, window_hashes
 from cellpress.workspace import run_root
 
@@ -110,7 +111,7 @@ def shared_sets(docs: DataFrame, id_col: str, text_col: str, threshold: int, blo
         texts = (own + answered(answers))[which]
         first = np.searchsorted(rows, np.arange(table.num_rows + 1))
         sizes = np.diff(first)
-        sums = np.concatenate([[0], np.cumsum(mix(hashes))]).astype(np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
         nodes = mix(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64)).view(np.int64)
         common = np.diff(np.concatenate([[0], np.cumsum(texts > 1)])[first])
         seen, shared, rare = set(), [], []
@@ -241,37 +242,58 @@ def _relabelled(points: DataFrame, links: DataFrame) -> DataFrame:
     return points.select("node", "component").join(merged, "component", "left").select("node", F.coalesce("_to", "component").alias("component"))
 
 
-def _holders(points: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who holds each rare shingle that several components have: ``rare, node, leaf, component``, and its main component."""
-    held = points.select("node", "leaf", "n", F.explode("rare").alias("rare")).join(labels, "node")
-    main = (held.groupBy("rare", "component").agg(F.count(F.lit(1)).alias("times"), F.min("leaf").alias("home"))
-            .groupBy("rare").agg(F.max(F.struct("times", "component", "home")).alias("main"), F.count(F.lit(1)).alias("components"))
-            .where("components > 1").select("rare", F.col("main.component").alias("main"), F.col("main.home").alias("home")))
-    return held, main
+def _steps(number: Column) -> Column:
+    """Whole numbers from 0 in classes that double in size."""
+    return F.when(number > 0, F.length(F.bin(number))).otherwise(0)
+
+
+def _holders(points: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
+    """Who holds each rare shingle that several components have, and which of these is its ``main`` one, at ``home`` in a leaf.
+
+    Two linked sets have a first shingle in common, in the order from the rarest to the most frequent. Neither has what
+    comes ``before`` it in the other. So one set links only with holders that have few enough shingles
+    before this one, at most ``reach``. What no other holder can link with is left out.
+    """
+    held = points.select("node", "leaf", "n", F.size("rare").alias("listed"), F.posexplode("rare").alias("at", "rare"))
+    # Shingles that no other text has come first of all; they aren't listed.
+    held = held.withColumn("before", F.col("n") - F.ceil(F.col("n") * threshold / 100) + 1 - F.col("listed") + F.col("at"))
+    held = held.withColumn("reach", F.floor((100 * (F.col("n") - F.col("before")) - threshold * F.col("n")) / threshold)).join(labels, "node")
+    main = (held.groupBy("rare", "component").agg(F.count(F.lit(1)).alias("times"), F.min("leaf").alias("home"), F.min("before").alias("least"), F.max("reach").alias("most"))
+            .groupBy("rare").agg(F.max(F.struct("times", "component", "home")).alias("main"), F.count(F.lit(1)).alias("components"), F.min("least").alias("least"),
+                                 F.max("most").alias("most")).where("components > 1"))
+    return (held.join(main.select("rare", F.col("main.component").alias("main"), F.col("main.home").alias("home"), "least", "most"), "rare")
+            .where("before <= most and reach >= least").select("rare", "node", "leaf", "component", "before", "reach", "main", "home"))
+
+
+def lookups(points: DataFrame, labels: DataFrame, threshold: int, everywhere: bool) -> DataFrame:
+    """``node, leaf``: which sets to look up in which leaves.
+
+    First one set of each component that isn't a shingle's main one is looked up where the main one is at home,
+    which joins most of what belongs together. Then all sets that still are outside are looked up ``everywhere``.
+    """
+    held = _holders(points, labels, threshold)
+    outside = held.where("component <> main")
+    if not everywhere:
+        return outside.groupBy("component", "home").agg(F.min("node").alias("node")).select("node", F.col("home").alias("leaf")).distinct()
+    leaves = held.groupBy("rare", F.col("leaf").alias("_to"), _steps(F.col("before")).alias("step")).agg(F.min("before").alias("least"), F.max("reach").alias("most"))
+    outside = outside.select("rare", "node", "leaf", "before", "reach", F.explode(F.sequence(F.lit(0), _steps(F.col("reach")))).alias("step"))
+    return outside.join(leaves, ["rare", "step"]).where("leaf <> _to and least <= reach and before <= most").select("node", F.col("_to").alias("leaf")).distinct()
 
 
 def _placed(docs: DataFrame, id_col: str, text_col: str, threshold: int, blocks: int | None, leaf_size: int) -> DataFrame:
     """``doc_id, text_hash, n, component`` of every row; ``component`` is null for a text that links with nothing."""
-    folder = run_root(docs.sparkSession, "near-duplicates")[0]
+    spark, folder = docs.sparkSession, run_root(docs.sparkSession, "near-duplicates")[0]
     sets = written(shared_sets(docs, id_col, text_col, threshold, blocks or block_count(docs, text_col)), f"{folder}/sets")
     points = written(_leaves(sets.where("shared is not null"), threshold, leaf_size), f"{folder}/points")
     labels = points.select("node", "component")
-    # First one set of each component that isn't a shingle's main one is looked up where the main one is at home,
-    # which joins most of what belongs together; then all sets that still are outside are looked up everywhere.
-    for everywhere in (False, True):
-        held, main = _holders(points, labels)
-        outside = held.join(main, "rare").where("component <> main")
-        if everywhere:
-            leaves = held.select("rare", F.col("leaf").alias("_to")).distinct()
-            lookups = outside.select("rare", "node", "leaf").join(leaves, "rare").where("leaf <> _to").select("node", F.col("_to").alias("leaf"))
-        else:
-            lookups = outside.groupBy("component", "home").agg(F.min("node").alias("node")).select("node", F.col("home").alias("leaf"))
-        step = "everywhere" if everywhere else "home"
-        links = written(_look_up(points.drop("component").join(labels, "node"), lookups.distinct(), threshold, leaf_size), f"{folder}/links-{step}")
+    for step in ("home", "everywhere"):
+        wanted = lookups(points, labels, threshold, step == "everywhere")
+        links = written(_look_up(points.drop("component").join(labels, "node"), wanted, threshold, leaf_size), f"{folder}/links-{step}")
         labels = written(_relabelled(labels, links), f"{folder}/labels-{step}")
-    # Rows without a set get keys of their own, so that they don't meet in one task.
-    return (sets.select("doc_id", "text_hash", "n", F.coalesce("node", F.xxhash64("doc_id", "text_hash")).alias("node")).join(labels, "node", "left")
-            .select("doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.col("component")).alias("component")))
+    rows = look_up(sets.select("doc_id", "text_hash", "n", "node"), labels, "node", ["doc_id", "text_hash"])
+    placed = written(rows.select("doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.col("component")).alias("component")), f"{folder}/placed")
+    discard(spark, *[f"{folder}/{step}" for step in ("sets", "points", "links-home", "labels-home", "links-everywhere", "labels-everywhere")])
+    return placed
 
 
 def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD, blocks: int | None = None,
@@ -284,12 +306,9 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows, null if none has one.
     """
     placed = _placed(docs, id_col, text_col, threshold, blocks, leaf_size)
-    # Rows without a component get keys of their own too.
-    own = F.xxhash64("doc_id", "text_hash")
-    placed = placed.withColumns({"_alone": F.when(F.col("component").isNull(), own).otherwise(0), "_key": F.coalesce("component", F.lit(0))})
-    least = placed.where("component is not null").groupBy("_key", F.lit(0).cast("bigint").alias("_alone")).agg(F.min("doc_id").alias("_least"))
-    return placed.join(least, ["_key", "_alone"], "left").select(
-        "doc_id", "text_hash", F.col("n").cast("bigint").alias("n_shingles"), F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("_least")).alias("component_id"))
+    least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return look_up(placed, least, "component", ["doc_id", "text_hash"]).select(
+        "doc_id", "text_hash", F.col("n").cast("bigint").alias("n_shingles"), F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

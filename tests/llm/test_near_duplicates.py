@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from cellpress.llm import components, near_duplicates
+from cellpress.llm import components, hot_keys, near_duplicates
 
 
 def shingles(text):
@@ -67,6 +67,30 @@ def test_one_row_stays_whatever_ids_the_near_copies_have(spark):
     assert sorted((r.doc_id or 0, (r.text or "")[:1]) for r in kept) == [(0, ""), (0, ""), (0, ""), (0, "a"), (0, "c"), (4, "b")]
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_templated_texts_need_lookups_in_proportion(spark, tmp_path, copies):
+    # Notices that differ in their last word share most of their shingles, but too few to link.
+    def count(n):
+        docs = spark.range(n * copies).selectExpr("id as doc_id", f"concat('Dear reader the library is closed today because of ', id % {n}) as text")
+        sets = near_duplicates.shared_sets(docs, "doc_id", "text", 80, 4).where("shared is not null")
+        sets.write.parquet(str(tmp_path / f"sets-{n}"))
+        points = near_duplicates._leaves(spark.read.parquet(str(tmp_path / f"sets-{n}")), 80, 64)
+        points.write.parquet(str(tmp_path / f"points-{n}"))
+        points = spark.read.parquet(str(tmp_path / f"points-{n}"))
+        assert points.count() == n
+        return sum(near_duplicates.lookups(points, points.select("node", "component"), 80, everywhere).count() for everywhere in (False, True))
+
+    assert count(4000) <= 2 * count(2000) <= 2 * 2000
+
+
+def test_very_frequent_keys_are_looked_up_like_others(spark):
+    rows = spark.range(4000).selectExpr("id", "case when id % 3 = 0 then 0 when id % 3 = 1 then null else id end as key")
+    found = rows.where("key is not null and key <> 2").groupBy("key").count()
+    got = hot_keys.look_up(rows, found, "key", ["id"])
+    assert got.columns == ["id", "key", "count"]
+    assert sorted(map(tuple, got.collect())) == [(i, [0, None, i][i % 3], [1334, None, None if i == 2 else 1][i % 3]) for i in range(4000)]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_components(none).count() == 0 == near_duplicates.keep_one_of_each(none).count()
