@@ -7,13 +7,20 @@ blocks that hold it, however often the text repeats, and sends its findings back
 to the blocks. Hashes travel packed, as binary arrays with one row for each block and
 bucket.
 
+With many blocks these rows would hold next to nothing. Then relays stand between
+them: a relay joins what a group of blocks sends to a group of buckets and deals
+with the buckets like a single block. So a row has at least as many hashes as a block's
+hashes divided by the square root of the number of blocks.
+
 The texts of a block are shuffled once: plans that use ``in_blocks`` several times
 share that exchange.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from collections.abc import Callable
+from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +30,9 @@ from pyspark.sql import functions as F
 #: Bytes of text in a block, about; a longer text is a block with others of its hash.
 BLOCK_BYTES = 4 << 20
 
+#: Up to so many blocks deal with as many buckets directly; more have relays between them.
+DIRECT_BLOCKS = 20_000
+
 #: Rows from blocks to buckets and back: hashes, and where needed a number for each of them.
 SENT = "block int, bucket int, keys binary, numbers binary"
 _SENT = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("numbers", pa.binary())])
@@ -34,9 +44,9 @@ def block_count(docs: DataFrame, text_col: str = "text", block_bytes: int = BLOC
 
 
 def in_blocks(docs: DataFrame, blocks: int, id_col: str = "doc_id", text_col: str = "text", **more: Column) -> DataFrame:
-    """``block, doc_id, text`` and further columns. Equal ids share a block; rows without an id are dealt by text."""
+    """``block, doc_id, text`` and further columns. Equal ids share a block; rows without an id are dealt by text and partition."""
     doc_id, text = F.col(f"`{id_col}`").cast("bigint"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    block = F.pmod(F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id)), F.lit(blocks)).cast("int")
+    block = F.pmod(F.when(doc_id.isNull(), F.xxhash64(text, F.spark_partition_id())).otherwise(F.xxhash64(doc_id)), F.lit(blocks)).cast("int")
     return docs.select(block.alias("block"), doc_id.alias("doc_id"), text.alias("text"), *[c.alias(n) for n, c in more.items()])
 
 
@@ -123,3 +133,87 @@ def contains(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.zeros(len(keys), dtype=bool)
     at = np.searchsorted(found, keys)
     return found[np.minimum(at, len(found) - 1)] == keys
+
+
+class Rule(NamedTuple):
+    """What buckets find out about a hash from the numbers that blocks send with it.
+
+    ``tell`` gives each block's answer, from the place of its hash among the distinct ones, its number and the block. ``join``
+    makes one number for each distinct hash. Answers of a relay and of its bucket add up.
+    """
+
+    tell: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    join: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _sums(which: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    totals = np.zeros(which.max(initial=-1) + 1, np.int64)
+    np.add.at(totals, which, numbers)
+    return totals
+
+
+def _leasts(which: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    leasts = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(leasts, which, numbers)
+    return leasts
+
+
+def _not_first(which: np.ndarray, numbers: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    order = np.lexsort((blocks, numbers, which))
+    later = np.zeros(len(which), np.int64)
+    later[order[1:]] = which[order][1:] == which[order][:-1]
+    return later
+
+
+#: The sum of all other blocks' numbers.
+OTHERS = Rule(lambda which, numbers, blocks: _sums(which, numbers)[which] - numbers, _sums)
+
+#: Not 0 if another block has a smaller number, or the same one and comes first.
+LATER = Rule(_not_first, _leasts)
+
+
+def parts(blocks: int) -> int:
+    """In how many parts a block sends its hashes: to the buckets, or to relays."""
+    return blocks if blocks <= DIRECT_BLOCKS else isqrt(blocks - 1) + 1
+
+
+def relayed(lists: DataFrame, blocks: int, rule: Rule) -> DataFrame:
+    """What reaches the buckets when each of ``blocks`` sends ``lists`` in ``parts``: joined by relays if there are any."""
+    side = parts(blocks)
+    if side == blocks:
+        return lists
+
+    def join(key, table):
+        _, keys, numbers = received(table)
+        keys, which = np.unique(keys, return_inverse=True)
+        return send(key[0].as_py(), keys, side * side, rule.join(which, numbers))
+
+    return _at_relays(lists, side).groupBy("relay").applyInArrow(join, SENT)
+
+
+def _at_relays(lists: DataFrame, side: int) -> DataFrame:
+    return lists.withColumn("relay", F.expr(f"cast(block div {side} * {side} + bucket as int)"))
+
+
+def exchange(lists: DataFrame, blocks: int, rule: Rule, keys_only: bool = False) -> DataFrame:
+    """The answers to ``lists`` for every block: a number for each of its hashes, or with ``keys_only`` the hashes whose answer isn't 0."""
+    side = parts(blocks)
+    direct = side == blocks
+
+    def respond(number, table, found, last):
+        if last and keys_only:
+            block, keys, _ = received(table)
+            return reply(number, block[found > 0], keys[found > 0])
+        return answer(number, table, found)
+
+    def tell(key, table):
+        block, keys, numbers = received(table)
+        return respond(key[0].as_py(), table, rule.tell(np.unique(keys, return_inverse=True)[1], numbers, block), direct)
+
+    def pass_on(key, table, answers):
+        block, keys, numbers = received(table)
+        which = np.unique(keys, return_inverse=True)[1]
+        return respond(table["bucket"][0].as_py(), table.drop_columns("relay"), rule.tell(which, numbers, block) + answered(answers)[which], True)
+
+    answers = relayed(lists, blocks, rule).groupBy("bucket").applyInArrow(tell, SENT)
+    return answers if direct else _at_relays(lists, side).groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(pass_on, SENT)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellpress.llm.blocks import SENT, answer, answered, block_count, in_blocks, pack_keys, received, send, unpack_keys
+from cellpress.llm.blocks import OTHERS, SENT, answered, block_count, exchange, in_blocks, pack_keys, parts, send, unpack_keys
 from cellpress.llm.components import connected
 from cellpress.llm.hot_keys import look_up
 from cellpress.llm.steps import discard, written
@@ -91,19 +91,14 @@ def shared_sets(docs: DataFrame, id_col: str, text_col: str, threshold: int, blo
     of these, of which any linked text has one. Of equal sets in a block only one has them.
     """
     text_hash = F.xxhash64(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
-    placed = in_blocks(docs, blocks, id_col, text_col, text_hash=text_hash)
+    placed, to = in_blocks(docs, blocks, id_col, text_col, text_hash=text_hash), parts(blocks)
     # Enough bits that few shingles seem to be shared by chance; the rest packs to nothing.
     kept_bits = min(64, -(-((blocks << 22).bit_length() + 10) // 8) * 8)
     cut = lambda hashes: hashes >> np.uint64(64 - kept_bits) << np.uint64(64 - kept_bits)
 
     def list_shingles(key, table):
         keys, own = np.unique(cut(shingle_sets(_texts(table))[1]), return_counts=True)
-        return send(key[0].as_py(), keys, blocks, own)
-
-    def add_up(key, table):
-        _, keys, own = received(table)
-        _, which = np.unique(keys, return_inverse=True)
-        return answer(key[0].as_py(), table, np.bincount(which, weights=own).astype(np.int64)[which] - own)
+        return send(key[0].as_py(), keys, to, own)
 
     def choose(key, table, answers):
         rows, hashes = shingle_sets(_texts(table))
@@ -131,7 +126,7 @@ def shared_sets(docs: DataFrame, id_col: str, text_col: str, threshold: int, blo
         return pa.Table.from_arrays([table["doc_id"], table["text_hash"], pa.array(sizes.astype(np.int32)), pa.array(nodes, mask=sizes == 0),
                                      pa.array(shared, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n", "node", "shared", "rare"])
 
-    answers = placed.groupBy("block").applyInArrow(list_shingles, SENT).groupBy("bucket").applyInArrow(add_up, SENT)
+    answers = exchange(placed.groupBy("block").applyInArrow(list_shingles, SENT), blocks, OTHERS)
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         choose, "doc_id bigint, text_hash bigint, n int, node bigint, shared binary, rare array<bigint>")
 

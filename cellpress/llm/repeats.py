@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cellpress.llm.blocks import SENT, block_count, contains, in_blocks, received, reply, send
+from cellpress.llm.blocks import LATER, OTHERS, SENT, block_count, contains, exchange, in_blocks, parts, received, send
 from cellpress.llm.words import SPACED, Words, as_texts, slices, span_hashes, split, window_hashes
 
 WINDOW = 20
@@ -97,20 +97,12 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and empty texts have no words.
     """
     blocks = blocks or block_count(docs, text_col)
-    placed = in_blocks(docs, blocks, id_col, text_col)
+    placed, to = in_blocks(docs, blocks, id_col, text_col), parts(blocks)
 
     def list_anchors(key, table):
         found = [_anchors(words, hashes)[1] for *_, words, hashes in _hashed(table)]
         keys = np.unique(np.concatenate(found))
-        return send(key[0].as_py(), keys, blocks)
-
-    def shared_anchors(key, table):
-        block, keys, _ = received(table)
-        order = np.argsort(keys, kind="stable")
-        block, keys = block[order], keys[order]
-        same = keys[1:] == keys[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        return reply(key[0].as_py(), block[shared], keys[shared])
+        return send(key[0].as_py(), keys, to, np.ones(len(keys), np.int64))
 
     def list_windows(key, table, shared):
         table, anchors = _ordered(table), np.sort(received(shared)[1])
@@ -123,14 +115,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             keys.append(windows[near])
             first.append(ids[low + words.text_of()[starts[near]]])
         keys, at = np.unique(np.concatenate(keys), return_index=True)
-        return send(key[0].as_py(), keys, blocks, np.concatenate(first)[at])
-
-    def later_windows(key, table):
-        block, keys, ids = received(table)
-        order = np.lexsort((block, ids, keys))
-        later = np.flatnonzero(keys[order][1:] == keys[order][:-1]) + 1
-        later = order[later]
-        return reply(key[0].as_py(), block[later], keys[later])
+        return send(key[0].as_py(), keys, to, np.concatenate(first)[at])
 
     def drop(key, table, later):
         table, elsewhere = _ordered(table), np.sort(received(later)[1])
@@ -149,9 +134,9 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pa.Table.from_arrays([table["doc_id"], pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary())],
                                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    shared = placed.groupBy("block").applyInArrow(list_anchors, SENT).groupBy("bucket").applyInArrow(shared_anchors, SENT)
+    shared = exchange(placed.groupBy("block").applyInArrow(list_anchors, SENT), blocks, OTHERS, keys_only=True)
     windows = placed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(list_windows, SENT)
-    later = windows.groupBy("bucket").applyInArrow(later_windows, SENT)
+    later = exchange(windows, blocks, LATER, keys_only=True)
     return placed.groupBy("block").cogroup(later.groupBy("block")).applyInArrow(
         drop, "doc_id bigint, n_words bigint, n_removed bigint, kept binary").selectExpr("doc_id", "n_words", "n_removed", "cast(kept as string) as kept")
 

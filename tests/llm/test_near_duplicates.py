@@ -42,8 +42,9 @@ def made_up_documents():
     return docs
 
 
-@pytest.mark.parametrize(("blocks", "leaf_size"), [(1, 512), (5, 3)])
-def test_components_match_all_pairs(spark, blocks, leaf_size):
+@pytest.mark.parametrize(("blocks", "leaf_size", "direct"), [(1, 512, 20_000), (5, 3, 2)])
+def test_components_match_all_pairs(spark, monkeypatch, blocks, leaf_size, direct):
+    monkeypatch.setattr("cellpress.llm.blocks.DIRECT_BLOCKS", direct)
     docs = made_up_documents()
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as node", "2 as component")
     rows = near_duplicates.find_components(df, blocks=blocks, leaf_size=leaf_size).collect()

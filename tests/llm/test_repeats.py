@@ -41,8 +41,9 @@ def made_up_documents():
     return docs
 
 
-@pytest.mark.parametrize("blocks", [1, 7])
-def test_removal_matches_a_comparison_of_all_windows(spark, blocks):
+@pytest.mark.parametrize(("blocks", "direct"), [(1, 20_000), (7, 20_000), (7, 2)])
+def test_removal_matches_a_comparison_of_all_windows(spark, monkeypatch, blocks, direct):
+    monkeypatch.setattr("cellpress.llm.blocks.DIRECT_BLOCKS", direct)
     docs = made_up_documents()
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as block", "'x' as kept")
     got = sorted(map(tuple, repeats.drop_repeats(df, blocks=blocks).collect()), key=str)
