@@ -23,7 +23,6 @@ def look_up(rows: DataFrame, found: DataFrame, key: str, spread_by: list[str]) -
     hot = hot.join(found, F.col("_hot") == F.col("_key"), "left").select("_hot", F.col("_found").alias("_hot_found"))
     alone = F.when(F.col(key).isNull() | F.col("_hot").isNotNull(), F.shiftrightunsigned(F.xxhash64(*spread_by), 1)).otherwise(-1)
     rows = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot"), "left").withColumn("_alone", alone)
-    spread = F.coalesce(key, F.lit(0)) == F.col("_key")
-    joined = rows.join(found.withColumn("_none", F.lit(-1).cast("bigint")), spread & (F.col("_alone") == F.col("_none")), "left")
+    joined = rows.join(found.withColumn("_none", F.lit(-1).cast("bigint")), (F.col(key) == F.col("_key")) & (F.col("_alone") == F.col("_none")), "left")
     value = F.coalesce("_hot_found", "_found")
     return joined.withColumn("_value", value).select(*[c for c in rows.columns if not c.startswith(("_hot", "_alone"))], *[F.col(f"_value.{c}").alias(c) for c in others])
