@@ -4,15 +4,17 @@ Patterns find assignments such as ``token = "..."``, access keys and long hexade
 numbers. What they find teaches the formats: the credentials of a kind make a prefix
 tree, and states that are followed by much the same characters are merged (Hoeffding's
 bound tells how far frequencies may differ by chance). The result is a probabilistic
-automaton for each kind, and one for ordinary words. All pattern finds and every other
-long token are scored by them, and a token that a credential format explains far better
-than the ordinary one is a find of the kind ``format``.
+automaton for each kind, and one for ordinary words. They score all pattern finds and every
+token that is no shorter than the examples and has only kinds of characters that occur in them. A token
+that fits a credential format, and does so far better than the ordinary one, is a find of the kind ``format``.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import log, log10, sqrt
 from zlib import crc32
 
@@ -31,12 +33,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LEAST_ASSIGN, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 
-#: Candidates: runs of characters that credentials consist of, with letters and digits among them.
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
+#: Long runs of characters that credentials consist of.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
-#: Ordinary words: what long tokens are told apart from.
-ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+#: Ordinary words: what credentials are told apart from.
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+
+#: Characters that stand for one another in a credential; all others stand for themselves.
+LETTERS_AND_DIGITS = ("a-z", "A-Z", "0-9")
+
+#: Different tokens whose odds a task remembers.
+REMEMBERED = 1 << 18
 
 #: Each automaton is learned from at most so many different examples, those with the smallest hashes.
 EXAMPLES = 2000
@@ -54,6 +61,7 @@ class Automaton:
     """A probabilistic automaton learned from examples by merging compatible states of their prefix tree."""
 
     def __init__(self, examples: list[str]):
+        self.least = min(map(len, examples))
         self.next: list[dict[str, int]] = [{}]
         self.count: list[dict[str, int]] = [defaultdict(int)]
         for example in examples:
@@ -88,6 +96,8 @@ class Automaton:
         self.next = [{c: number[to] for c, to in self.next[state].items()} for state in settled]
         self.count = [dict(self.count[state]) for state in settled]
         self.total = [sum(c.values()) for c in self.count]
+        # What all examples but the oddest hundredth reach for each character.
+        self.usual = sorted(self.score(e) / (len(e) + 1) for e in examples)[len(examples) // 100]
 
     def _alike(self, a: int, b: int) -> bool:
         pairs = [(a, b)]
@@ -112,6 +122,10 @@ class Automaton:
                 else:
                     self.next[into][c] = to
 
+    def fits(self, token: str) -> bool:
+        """Whether the token is about as likely as the examples are."""
+        return self.score(token) / (len(token) + 1) >= self.usual
+
     def score(self, token: str) -> float:
         """log10 of the token's probability. An unseen character costs its smoothed share and leaves the state as it is."""
         state, total = 0, 0.0
@@ -128,22 +142,34 @@ def known_spans(text: str) -> list[tuple[int, int, int, str]]:
     if any(w in lowered for w in ASSIGN_WORDS):
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGN]
     # Both other kinds lie inside runs of token characters, which one quick search finds.
-    for run in TOKEN.finditer(text):
+    for run in RUN.finditer(text):
         for kind, pattern, least in ((1, ACCESS, LEAST_ACCESS), (2, HEX, LEAST_HEX)):
             found += [(m.start(), kind, m.end(), m[0]) for m in pattern.finditer(text, run.start(), run.end()) if m.end() - m.start() >= least]
     return sorted(found)
 
 
-def other_tokens(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int]]:
-    """Long tokens of letters and digits that touch no pattern find."""
-    return [m.span() for m in TOKEN.finditer(text)
-            if MIXED.match(m[0]) and not any(start < m.end() and m.start() < end for start, _, end, _ in known)]
+def apart(spans: Iterable[tuple[int, int]], known: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int]]:
+    """Those of the ``spans`` that touch no pattern find. Both come in text order, so one walk along them is enough."""
+    reach = at = 0
+    for start, end in spans:
+        while at < len(known) and known[at][0] < end:
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= start:
+            yield start, end
 
 
 def ordinary_word(text: str, known: list[tuple[int, int, int, str]]) -> str | None:
     """A text's ordinary word with the smallest hash, outside pattern finds."""
-    return min((m[0] for m in ORDINARY.finditer(text) if not any(start < m.end() and m.start() < end for start, _, end, _ in known)),
-               key=lambda w: (crc32(w.encode()), w), default=None)
+    return min((text[a:b] for a, b in apart((m.span() for m in ORDINARY.finditer(text)), known)), key=lambda w: (crc32(w.encode()), w), default=None)
+
+
+def candidate_pattern(credentials: list[Automaton]) -> re.Pattern:
+    """Tokens that may have one of the learned formats, by their least length and the kinds of their characters."""
+    seen = set().union(*(c for a in credentials for c in a.count)) - {_END}
+    kinds = [k for k in LETTERS_AND_DIGITS if any(re.fullmatch(f"[{k}]", c) for c in seen)]
+    kinds += [re.escape(c) for c in sorted(seen) if not c.isalnum()]
+    return re.compile(rf"(?<!\w)[{''.join(kinds)}]{{{min(a.least for a in credentials)},}}(?!\w)")
 
 
 def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> dict[str, Automaton]:
@@ -178,20 +204,27 @@ def find_secrets(docs: DataFrame, formats: dict[str, Automaton], text_col: str =
     kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("odds", pa.float64())]))
     ordinary, credential = formats.get("ordinary"), [a for k, a in formats.items() if k != "ordinary"]
     scored = bool(ordinary and credential)
-    odds = lambda token: max(a.score(token) for a in credential) - ordinary.score(token) if scored else None
-
-    def search(texts: pa.Array):
-        out = []
-        for text in texts.to_pylist():
-            known = known_spans(text or "")
-            found = [(start, kind, {"kind": KINDS[kind], "start": start, "end": end, "odds": odds(token)}) for start, kind, end, token in known]
-            for start, end in other_tokens(text or "", known) if scored else ():
-                if (likelier := odds(text[start:end])) >= LEAST_ODDS:
-                    found.append((start, len(KINDS), {"kind": "format", "start": start, "end": end, "odds": likelier}))
-            out.append([x for _, _, x in sorted(found, key=lambda f: f[:2])])
-        return [pa.array(out, kind_of)]
-
-    return add_columns(docs, text_col, "secrets array<struct<kind:string,start:int,end:int,odds:double>>", lambda: search, keep)
+    candidate = candidate_pattern(credential) if scored else None
+
+    def make():
+        # The same words come over and over.
+        odds = lru_cache(REMEMBERED)(lambda token: max(a.score(token) for a in credential) - ordinary.score(token) if scored else None)
+
+        def search(texts: pa.Array):
+            out = []
+            for text in texts.to_pylist():
+                text = text or ""
+                known = known_spans(text)
+                found = [(start, kind, {"kind": KINDS[kind], "start": start, "end": end, "odds": odds(token)}) for start, kind, end, token in known]
+                for start, end in apart((m.span() for m in candidate.finditer(text)), known) if scored else ():
+                    if (likelier := odds(text[start:end])) >= LEAST_ODDS and any(a.fits(text[start:end]) for a in credential):
+                        found.append((start, len(KINDS), {"kind": "format", "start": start, "end": end, "odds": likelier}))
+                out.append([x for _, _, x in sorted(found, key=lambda f: f[:2])])
+            return [pa.array(out, kind_of)]
+
+        return search
+
+    return add_columns(docs, text_col, "secrets array<struct<kind:string,start:int,end:int,odds:double>>", make, keep)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
