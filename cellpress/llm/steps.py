@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -9,6 +12,9 @@ _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders that this process has written and not yet deleted.
 _OWN: set[str] = set()
 
+#: Those that went into the result that is being made, see ``finished``.
+_STEPS: ContextVar[tuple[str, ...]] = ContextVar("steps", default=())
+
 
 def written(df: DataFrame, path: str) -> DataFrame:
     """``df``, written to the new folder ``path`` as Parquet and read again.
@@ -25,9 +31,21 @@ def written(df: DataFrame, path: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEAN_UP, before)
     _OWN.add(path)
+    _STEPS.set((*_STEPS.get(), path))
     return spark.read.parquet(path)
 
 
+def finished(make: Callable[[], DataFrame], path: str) -> DataFrame:
+    """What ``make()`` returns, written to the new folder ``path``. The steps that it wrote on its way are deleted then."""
+    outside = _STEPS.set(())
+    try:
+        result = written(make(), path)
+        discard(result.sparkSession, *[step for step in _STEPS.get() if step != path and step in _OWN])
+    finally:
+        _STEPS.reset(outside)
+    return result
+
+
 def discard(spark: SparkSession, *paths: str) -> None:
     """Delete steps that nothing reads any more. Only folders that ``written`` made in this process can go."""
     for path in paths:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import corpus_pipeline
+from cellpress.llm import steps
 
 
 def test_every_stage_takes_effect(spark, tables_root, tmp_path):
@@ -35,3 +36,10 @@ def test_run_gives_balanced_shards_in_training_order(spark, tables_root):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     largest = max(len(r.text.encode()) for r in rows) + 1
     assert all(abs(sizes[i] - sum(sizes.values()) / 8) <= largest for i in range(8))
+
+
+def test_only_the_result_stays(spark, tables_root):
+    before = set(steps._OWN)
+    rows = corpus_pipeline.run(spark, tables_root)
+    left = steps._OWN - before
+    assert len(left) == 1 and left.pop().endswith("/shards") and rows.count() > 0

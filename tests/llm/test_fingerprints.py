@@ -23,6 +23,29 @@ def test_chunks_do_not_depend_on_neighbours():
     assert max(sizes) <= fp.MOST and 50 < sum(sizes) / len(sizes) < 150
 
 
+def plain_chunks(data):
+    """Chunks and the bytes that each covers, from a gear hash that reads byte by byte."""
+    found, start, rolled = {}, 0, 0
+    for end, byte in enumerate(data, 1):
+        rolled = (rolled << 1) + int(fp._GEAR[byte]) & 0xFFFFFFFF
+        size = end - start
+        ends = size >= fp.LEAST and rolled & int(fp._STRICT if size < fp.NORMAL else fp._LOOSE) == 0
+        if end == len(data) or ends or size == fp.MOST:
+            chunk = data[start:end]
+            found[chunk] = found.get(chunk, 0) + size
+            start = end
+    return found
+
+
+def test_chunks_and_likeness_match_a_hash_byte_by_byte():
+    texts = [text(i, n) for i, n in enumerate([1, 32, 33, 64, 300, 5000])] + ["ab" * 2000, text(5, 5000)[700:3000] + text(9, 900)]
+    plain, found = [plain_chunks(t.encode()) for t in texts], fp.chunk_sets(pa.array(texts))
+    assert [sorted(c.values()) for c in found] == [sorted(c.values()) for c in plain]
+    for a, b in ((a, b) for a in range(len(texts)) for b in range(len(texts))):
+        shared = sum(min(size, plain[b][chunk]) for chunk, size in plain[a].items() if chunk in plain[b])
+        assert fp.containment(found[a], found[b]) == shared / len(texts[a].encode())
+
+
 def test_shifted_and_contained_text_keeps_its_chunks():
     a, b = text(1, 9000), text(2, 9000)
     own, shifted, other = fp.chunk_sets(pa.array([a, "new start " + a[:4000] + "!" + a[4000:] + b, b]))

@@ -2,9 +2,39 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from cellpress.llm import language
 
 
+def plain_vector(text, letters):
+    """A text's vector, trigram by trigram."""
+    symbols = [0]
+    for c in text + " ":
+        low = ord(c.lower()) if len(c.lower()) == 1 else ord(c)
+        symbol = 0 if not c.isalpha() else low - 96 if 97 <= low <= 122 else 27 + low % 101
+        symbols += [symbol] * (symbol > 0 or symbols[-1] > 0)
+    total = np.zeros(letters.shape[1])
+    for a, b, c in zip(symbols, symbols[1:], symbols[2:]):
+        total += np.roll(letters[a], 2).astype(float) * np.roll(letters[b], 1) * letters[c]
+    return total / (np.linalg.norm(total) or 1)
+
+
+def test_vectors_and_scores_match_plain_ones(spark):
+    profiler = language.Profiler(256)
+    texts = ["The cat, the DOG", "a", " é  Straße\n\nİx ", "", "12", "Сегодня утром", "the the the the " * 300]
+    plain = [plain_vector(t, profiler.places[2]) for t in texts]
+    assert np.allclose(profiler.vectors(texts), plain, atol=1e-5)
+    taught = [("the cat and the dog", "en"), ("that hat", "en"), ("der Hund und die Katze", "de")]
+    prototypes = language.learn_prototypes(spark.createDataFrame(taught, "text string, lang string"), dimensions=256)
+    sums = {lang: sum(plain_vector(t, profiler.places[2]) for t, of in taught if of == lang) for lang in ("de", "en")}
+    assert all(np.allclose(prototypes[lang], v / np.linalg.norm(v), atol=1e-5) for lang, v in sums.items())
+    rows = language.identify(spark.createDataFrame([(t,) for t in texts], "text string"), prototypes).collect()
+    for row, vector in zip(rows, plain):
+        cosines = {lang: float(vector @ v / np.linalg.norm(v)) for lang, v in sums.items()}
+        assert not vector.any() or row.lang_pred == max(cosines, key=cosines.get) and abs(row.score - max(0, *cosines.values())) < 1e-4
+
+
 def test_held_out_documents_of_the_small_tables(spark, tables_root):
     root = tables_root.replace("sf0.001", "sf0.01")
     found = language.document_languages(spark, root).collect()

@@ -43,6 +43,20 @@ def test_shards_are_stretches_of_a_given_order(spark):
     check(rows, 5, 45)
 
 
+def test_cuts_match_a_plain_running_total(spark):
+    docs = [(i, "é" * (i * 7919 % 83) if i % 11 else None) for i in range(700)]
+    for shards in (1, 3, 8):
+        rows = sharding.balanced_shards(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), shards, order=["doc_id"]).collect()
+        size = [len((t or "").encode()) + 1 for _, t in docs]
+        expected, begun, slots = 0, {}, {}
+        for i, n in enumerate(size):
+            # A row belongs to the shard in which its middle byte lies.
+            shard = sum(expected + n / 2 >= sum(size) * k / shards for k in range(1, shards))
+            slots[i] = (shard, i - begun.setdefault(shard, i))
+            expected += n
+        assert {r.doc_id: (r.shard, r.slot) for r in rows} == slots
+
+
 def test_columns_named_like_those_of_the_shards(spark):
     names = ["_kept", "_group", "_by0", "_id", "_part", "_number", "Slot", "a.b"]
     df = spark.createDataFrame([(i, f"text {i}", *names) for i in range(30)], ["doc_id", "text", *names])
