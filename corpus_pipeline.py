@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpress.llm import decontamination, language, mixing, near_duplicates, sharding
-from cellpress.llm.steps import written
+from cellpress.llm.steps import discard, finished
 from cellpress.workspace import run_root
 
 
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over ``documents``: its columns with ``shard`` and ``slot``, the place in the shard."""
-    folder, docs = run_root(spark, "corpus")[0], spark.read.parquet(f"{root}/documents.parquet")
+    """All stages over ``documents``: its columns with ``shard`` and ``slot``, the place in the shard.
+
+    Only the last stage's files stay; those of the others go when the next one is written.
+    """
+    folder, docs, last = run_root(spark, "corpus")[0], spark.read.parquet(f"{root}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, root), f"{folder}/{name}")
+        docs = finished(lambda stage=stage, docs=docs: stage(spark, docs, root), f"{folder}/{name}")
+        if last:
+            discard(spark, last)
+        last = f"{folder}/{name}"
     return docs
