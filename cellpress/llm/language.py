@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpress.llm.steps import written
 from cellpress.llm.words import add_columns
+from cellpress.workspace import run_root
 
 DIMENSIONS = 1024
 
@@ -164,17 +166,11 @@ def held_out(folds: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 1, F.lit(False))
 
 
-def _with_variety(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str]) -> DataFrame:
-    named = add_columns(docs, "text", "lang_pred string, score double, variety int", _scorer(prototypes), keep)
-    return named.where(F.col("lang_pred") != UNDETERMINED)
-
-
-def least_scores(labelled: DataFrame, prototypes: dict[str, np.ndarray]) -> list[float]:
-    """For each variety from 0, the score that a text in one of the languages has at least.
+def least_scores(known: DataFrame) -> list[float]:
+    """For each variety from 0, the score that a text in one of the languages has at least, from the labelled texts in ``known``.
 
     A variety that no labelled text has takes the score of the next smaller one.
     """
-    known = _with_variety(labelled.where("text is not null and lang is not null").select("text"), prototypes, [])
     found = dict(known.groupBy("variety").agg(F.percentile_approx("score", OUTLIERS) / 2).collect())
     least = [0.0]
     for variety in range(_VARIETIES):
@@ -186,11 +182,12 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that its ``lang`` column teaches.
 
     Short texts and texts of few words resemble their language less than others, so
-    a text is measured against the labelled texts of its own variety.
+    a text is measured against the labelled texts of its own variety. Texts are scored once, for both.
     """
-    prototypes = learn_prototypes(docs)
-    least = F.array(*map(F.lit, least_scores(docs, prototypes)))
-    named = _with_variety(docs.select(F.struct("*").alias("_all"), "text"), prototypes, ["_all"])
+    rows = docs.select(F.struct("*").alias("_all"), "text", F.col("lang").isNotNull().alias("_labelled"))
+    named = add_columns(rows, "text", "lang_pred string, score double, variety int", _scorer(learn_prototypes(docs)), ["_all", "_labelled"])
+    named = written(named.where(F.col("lang_pred") != UNDETERMINED).drop("lang_pred"), f"{run_root(docs.sparkSession, 'languages')[0]}/scored")
+    least = F.array(*map(F.lit, least_scores(named.where("_labelled"))))
     return named.where((F.col("score") > 0) & (F.col("score") >= F.get(least, F.col("variety")))).select("_all.*")
 
 

@@ -55,7 +55,7 @@ def test_odd_texts(spark):
     assert [r.lang_pred for r in got] == ["en", "de", "und", "und", "und", "und", "en"]
     assert [r.score for r in got[2:6]] == [0] * 4
     kept = language.keep_known_languages(df)
-    assert kept.columns == df.columns and [r.lang for r in kept.collect()][:2] == ["en", "de"]
+    assert kept.columns == df.columns and sorted(r.text for r in kept.collect() if r.lang) == sorted(t for t, _ in rows[:2])
 
 
 def test_languages_that_no_label_teaches_go_and_short_texts_stay(spark, tables_root):
