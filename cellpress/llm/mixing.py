@@ -38,6 +38,9 @@ BUCKET_ROWS = 1000
 #: Buckets of a source that are added up together.
 STRETCH_BUCKETS = 10_000
 
+#: Up to so many times, a row is repeated by one task.
+WHOLE_REPEATS = 1000
+
 #: Up to so many sources, what is known of each is broadcast: one row each.
 BROADCAST_SOURCES = 10_000
 
@@ -143,8 +146,8 @@ def _mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_col:
     weigh = lambda s: part * counts[s] ** exponent / scale if s in free else (1 - part) * weights[s] / targets
     size, places, begins = plan_mixture([counts[s] for s in names], whole_weights([weigh(s) for s in names]), blocks)
 
-    # Repeats are made in parts, so that no row holds more than the square root of their number.
-    parts = [isqrt(share // counts[s]) + 1 for s, (_, _, share) in zip(names, places)]
+    # Many repeats are made in parts, so that no row holds an array of all of them.
+    parts = [isqrt(share // counts[s]) if share > WHOLE_REPEATS * counts[s] else 1 for s, (_, _, share) in zip(names, places)]
     sources = spark.createDataFrame([(s is not None, s or "", counts[s], *place, p) for s, place, p in zip(names, places, parts)],
                                     "_known boolean, _name string, _rows bigint, _stream int, _first bigint, _share bigint, _parts bigint")
     if len(names) <= BROADCAST_SOURCES:

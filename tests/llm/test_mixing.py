@@ -109,7 +109,9 @@ def test_columns_named_like_those_of_the_mixture(spark):
     assert {tuple(r)[2:-2] for r in rows.collect()} == {tuple(n for n in names if n != "Epoch")}
 
 
-def test_one_row_may_come_very_often(spark):
+@pytest.mark.parametrize("whole", [1000, 10])
+def test_one_row_may_come_very_often(spark, monkeypatch, whole):
+    monkeypatch.setattr(mixing, "WHOLE_REPEATS", whole)
     df = spark.range(3001).selectExpr("id as doc_id", "if(id = 0, 'one', 'others') as source")
     rows = mixing.mix_sources(df, {"one": 30.0, "others": 1.0}).groupBy("source").count().collect()
     assert {r.source: r["count"] for r in rows} == {"one": 90_000, "others": 3000}
