@@ -32,6 +32,14 @@ _ROW_BYTES = 64
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+#: What ``copy_report`` returns, as SQL over the table ``documents``, where no two rows share an id.
+COPY_REPORT_SQL = f"""
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = max(doc_id) OVER same AS kept, sha256(lowered) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), '{_UPPER}', '{_UPPER.lower()}') AS lowered FROM documents)
+WINDOW same AS (PARTITION BY lowered)
+"""
+
+
 def lowered(text: Column) -> Column:
     """A text with A to Z in lower case and all else as it is; null is an empty text."""
     text = F.coalesce(text, F.lit(""))

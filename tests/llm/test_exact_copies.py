@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from cellpress.llm import exact_copies
@@ -73,3 +74,10 @@ def test_documents_of_the_smallest_tables(spark, tables_root):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables_root}/documents.parquet").collect()]
     got = exact_copies.copy_report(spark, tables_root).select("doc_id", "keep_id", "group_size", "text_sha256").collect()
     assert sorted(map(tuple, got), key=str) == by_text(docs)
+
+
+def test_report_matches_its_sql(spark, tables_root):
+    root = tables_root.replace("sf0.001", "sf0.01")
+    db = duckdb.connect()
+    db.execute(f"CREATE VIEW documents AS SELECT * FROM '{root}/documents.parquet'")
+    assert sorted(map(tuple, exact_copies.copy_report(spark, root).collect())) == sorted(db.execute(exact_copies.COPY_REPORT_SQL).fetchall())
